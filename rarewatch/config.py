@@ -42,3 +42,13 @@ def state_path(spark: SparkSession, name: str) -> str:
 def num_slices(spark: SparkSession) -> int:
     """Number of range slices used by distributed ranks and running totals."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint root
+    and read it back: a stored intermediate that cuts lineage and survives the
+    loss of any executor."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -9,18 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarewatch.config import scratch_path
-from rarewatch.operators import cleaning, cost, metrics, thresholds
+from rarewatch.config import materialize, scratch_path
+from rarewatch.operators import cleaning, cost, metrics, profiling, splitting, thresholds
 from rarewatch.plans import ingest
 from rarewatch.sources import tables
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.ingest_transactions(tables.read_card_txns(spark, data_dir))
+    """The clean table C, materialised under the checkpoint folder.
+
+    Downstream queries read C several times (ranges, then counts); pinning it
+    once cuts the lineage back to the raw feed, as a stored clean table would.
+    """
+    return materialize(cleaning.ingest_transactions(tables.read_card_txns(spark, data_dir)), "clean")
 
 
 def scored_table(spark: SparkSession, data_dir: str, extra_cols: tuple[str, ...] = ()) -> DataFrame:
-    return cleaning.ingest_scores(tables.read_alert_scores(spark, data_dir), clean_table(spark, data_dir), extra_cols)
+    """The scored table S (current valid score per transaction and model), materialised."""
+    scores = tables.read_alert_scores(spark, data_dir)
+    return materialize(cleaning.ingest_scores(scores, clean_table(spark, data_dir), extra_cols), "scored")
 
 
 # Ingestion -----------------------------------------------------------------
@@ -109,3 +116,92 @@ def costliest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.model_version_comparison(scored_table(spark, data_dir), 0.5)
+
+
+# Profiling -------------------------------------------------------------------
+
+
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_summary(tables.read_card_txns(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.class_balance(clean_table(spark, data_dir))
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.missing_profile(tables.read_card_txns(spark, data_dir))
+
+
+def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.feature_histograms(clean_table(spark, data_dir))
+
+
+def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.feature_quantiles(clean_table(spark, data_dir))
+
+
+def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.feature_quantiles_approx(clean_table(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(clean_table(spark, data_dir))
+
+
+def pca_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.pca_profile(clean_table(spark, data_dir))
+
+
+def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.class_density(clean_table(spark, data_dir))
+
+
+def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.point_biserial(clean_table(spark, data_dir))
+
+
+def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.correlation_test(profiling.point_biserial(clean_table(spark, data_dir)))
+
+
+def feature_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.feature_long(clean_table(spark, data_dir))
+
+
+# Splits and samples ------------------------------------------------------------
+
+
+def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.stratified_split(clean_table(spark, data_dir), 0.8, "split:42")
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the 80/20 split joined back to the clean table."""
+    split = split_table(spark, data_dir).filter("is_train").select("txn_id")
+    return clean_table(spark, data_dir).join(split, "txn_id")
+
+
+def folds_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = split_table(spark, data_dir).filter("is_train")
+    return splitting.stratified_kfold(train, 10, "fold:42")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_table(spark, data_dir)
+
+
+def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folds_table(spark, data_dir)
+
+
+def fold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.fold_counts(folds_table(spark, data_dir))
+
+
+def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.sample_exact(clean_table(spark, data_dir), 1000, "sample:10")
+
+
+def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.downsample_majority(clean_table(spark, data_dir), 50_000, "down:10")

@@ -7,6 +7,7 @@ serve as test oracles.
 from __future__ import annotations
 
 from rarewatch.operators.cleaning import (
+    CHECKED_TRANSACTIONS_SQL,
     CLEAN_TRANSACTIONS_SQL,
     QUARANTINED_TRANSACTIONS_SQL,
     SCORED_CTE_SQL,
@@ -19,6 +20,18 @@ from rarewatch.operators.metrics import (
     PR_AUC_CTE_SQL,
     PR_CURVE_CTE_SQL,
 )
+from rarewatch.operators.profiling import (
+    CLASS_BALANCE_SQL,
+    CLASS_DENSITY_SQL,
+    CORRELATION_SQL,
+    HISTOGRAM_SQL,
+    LONG_CTE_SQL,
+    MISSING_PROFILE_SQL,
+    POINT_BISERIAL_SQL,
+    QUANTILE_VALUES_SQL,
+    TABLE_SUMMARY_SQL,
+)
+from rarewatch.operators.splitting import DOWNSAMPLE_SQL, FOLD_COUNTS_SQL, SAMPLE_SQL, SPLIT_CTE_SQL
 from rarewatch.operators.thresholds import (
     LOSS_CURVE_CTE_SQL,
     THRESHOLD_CHOICES_CTE_SQL,
@@ -105,3 +118,22 @@ v_auc AS (
 SELECT s.model_name, s.model_version, s.n, s.positives,
        CASE WHEN s.positives > 0 THEN a.area END AS pr_auc, s.loss
 FROM v_sizes s LEFT JOIN v_auc a USING (model_name, model_version)"""
+
+_CLEAN = f"WITH {CHECKED_TRANSACTIONS_SQL}"
+_LONG = f"{_CLEAN}, {LONG_CTE_SQL}"
+
+RAW_TABLE_SUMMARY = TABLE_SUMMARY_SQL
+RAW_MISSING_PROFILE = f"WITH raw_distinct AS (SELECT DISTINCT * FROM card_txns) {MISSING_PROFILE_SQL}"
+CLEAN_CLASS_BALANCE = f"{_CLEAN} {CLASS_BALANCE_SQL}"
+CLEAN_HISTOGRAMS = f"{_LONG}, {HISTOGRAM_SQL}"
+CLEAN_CORRELATIONS = f"{_CLEAN}, {CORRELATION_SQL}"
+CLEAN_POINT_BISERIAL = f"{_LONG} {POINT_BISERIAL_SQL}"
+CLEAN_QUANTILE_VALUES = f"{_LONG} {QUANTILE_VALUES_SQL}"
+CLEAN_CLASS_DENSITY = f"{_LONG}, {CLASS_DENSITY_SQL}"
+CLEAN_LONG = f"{_LONG} SELECT txn_id, variable, value, class FROM long"
+
+CLEAN_SPLIT = f"{_CLEAN}, {SPLIT_CTE_SQL} SELECT txn_id, class, is_train FROM split"
+CLEAN_FOLDS = f"{_CLEAN}, {SPLIT_CTE_SQL} SELECT txn_id, class, fold FROM folds"
+CLEAN_FOLD_COUNTS = f"{_CLEAN}, {SPLIT_CTE_SQL} {FOLD_COUNTS_SQL}"
+CLEAN_SAMPLE = f"{_CLEAN} {SAMPLE_SQL}"
+CLEAN_DOWNSAMPLE = f"{_CLEAN} {DOWNSAMPLE_SQL}"
