@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.config import materialize, scratch_path
-from rarewatch.operators import cleaning, cost, metrics, profiling, splitting, thresholds
+from pyspark.sql import functions as F
+
+from rarewatch.operators import cleaning, cost, metrics, profiling, splitting, thresholds, trials
 from rarewatch.plans import ingest
-from rarewatch.sources import tables
+from rarewatch.sources import exports, tables
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +207,64 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.downsample_majority(clean_table(spark, data_dir), 50_000, "down:10")
+
+
+# Trial log -----------------------------------------------------------------------
+
+
+def trials_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.ingest_trials(tables.read_tuning_trials(spark, data_dir))
+
+
+def trial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.model_summary(trials_table(spark, data_dir))
+
+
+def ingest_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trial table T, with failed fits written to a side table."""
+    raw = tables.read_tuning_trials(spark, data_dir)
+    root = scratch_path(spark, "trials")
+    trials.failed_trials(raw).write.mode("overwrite").parquet(f"{root}/failed")
+    trials.ingest_trials(raw).write.mode("overwrite").parquet(f"{root}/trials")
+    return spark.read.parquet(f"{root}/trials")
+
+
+def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.metric_summary(trials_table(spark, data_dir))
+
+
+def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.leaderboard(trial_summary(spark, data_dir))
+
+
+def best_per_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.best_per_workflow(trial_summary(spark, data_dir))
+
+
+def algorithm_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.algorithm_ranks(trial_summary(spark, data_dir))
+
+
+def leader_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.leader_model(trial_summary(spark, data_dir))
+
+
+def trial_params_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.trial_params_out_of_bounds(trials_table(spark, data_dir), tables.read_search_space(spark, data_dir))
+
+
+def search_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trials.search_history(trial_summary(spark, data_dir))
+
+
+def parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    T = trials_table(spark, data_dir)
+    return trials.parameter_effects(T, trials.model_summary(T))
+
+
+def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the leaderboard and per-fold metrics of the first run (by run_id) as
+    headed CSV files, then read the leaderboard file back."""
+    T = trials_table(spark, data_dir)
+    run_id = T.agg(F.min("run_id")).first()[0]
+    return exports.export_run(T, run_id, scratch_path(spark, "exports"))

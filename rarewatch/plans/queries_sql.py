@@ -32,6 +32,18 @@ from rarewatch.operators.profiling import (
     TABLE_SUMMARY_SQL,
 )
 from rarewatch.operators.splitting import DOWNSAMPLE_SQL, FOLD_COUNTS_SQL, SAMPLE_SQL, SPLIT_CTE_SQL
+from rarewatch.operators.trials import (
+    ALGORITHM_RANKS_SQL,
+    BEST_PER_WORKFLOW_SQL,
+    INGESTED_TRIALS_SQL,
+    LEADER_MODEL_SQL,
+    LEADERBOARD_SQL,
+    METRIC_SUMMARY_SQL,
+    OUT_OF_BOUNDS_SQL,
+    PARAMETER_EFFECTS_SQL,
+    SEARCH_HISTORY_SQL,
+    TRIALS_CTE_SQL,
+)
 from rarewatch.operators.thresholds import (
     LOSS_CURVE_CTE_SQL,
     THRESHOLD_CHOICES_CTE_SQL,
@@ -137,3 +149,17 @@ CLEAN_FOLDS = f"{_CLEAN}, {SPLIT_CTE_SQL} SELECT txn_id, class, fold FROM folds"
 CLEAN_FOLD_COUNTS = f"{_CLEAN}, {SPLIT_CTE_SQL} {FOLD_COUNTS_SQL}"
 CLEAN_SAMPLE = f"{_CLEAN} {SAMPLE_SQL}"
 CLEAN_DOWNSAMPLE = f"{_CLEAN} {DOWNSAMPLE_SQL}"
+
+INGESTED_TRIALS = INGESTED_TRIALS_SQL
+TRIAL_METRIC_SUMMARY = METRIC_SUMMARY_SQL
+TRIAL_LEADERBOARD = LEADERBOARD_SQL
+TRIAL_BEST_PER_WORKFLOW = BEST_PER_WORKFLOW_SQL
+TRIAL_ALGORITHM_RANKS = ALGORITHM_RANKS_SQL
+TRIAL_LEADERS = LEADER_MODEL_SQL
+TRIAL_OUT_OF_BOUNDS = OUT_OF_BOUNDS_SQL
+TRIAL_SEARCH_HISTORY = SEARCH_HISTORY_SQL
+TRIAL_PARAMETER_EFFECTS = PARAMETER_EFFECTS_SQL
+FIRST_RUN_LEADERBOARD = f"""WITH {TRIALS_CTE_SQL}
+SELECT metric, rank, model_id, algorithm, mean FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric ORDER BY mean DESC, model_id)::INTEGER AS rank
+  FROM summary WHERE run_id = (SELECT min(run_id) FROM T))"""
