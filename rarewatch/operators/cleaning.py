@@ -46,9 +46,7 @@ def _reason(summary: DataFrame) -> Column:
     def hi(c: str) -> Column:
         return F.col(f"hi.{c}")
 
-    same = F.struct(*[hi(c) for c in _ROW_COLS]).eqNullSafe(
-        F.struct(*[F.col(f"lo.{c}") for c in _ROW_COLS])
-    )
+    same = reduce(lambda a, b: a & b, [hi(c).eqNullSafe(F.col(f"lo.{c}")) for c in _ROW_COLS])
     bad_features = reduce(lambda a, b: a | b, [hi(c).isNull() | F.isnan(hi(c)) for c in FEATURES])
     return (
         F.when(~same, "conflict")

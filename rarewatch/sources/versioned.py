@@ -1,10 +1,11 @@
 """Versioned Parquet tables with an append-only commit log.
 
-Each write goes to a new folder ``<root>/v=<n>``; only after it completes is
-``n`` appended to ``<root>/_log``. Readers take the greatest logged version, so
-a job stopped mid-write leaves the previous version readable and a rerun
-simply writes the unfinished version again. Streaming jobs use the micro-batch
-id as the version, which makes a replayed batch a no-op.
+A version is a set of tables written to ``<root>/<table>/v=<n>``; only after
+all of them are complete is ``n`` appended to ``<root>/_log``. Readers take the
+greatest logged version, so a job stopped mid-write leaves the previous
+version readable and a rerun simply writes the unfinished version again.
+Streaming jobs use the micro-batch id as the version, which makes a replayed
+batch a no-op.
 """
 
 from __future__ import annotations
@@ -21,34 +22,41 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log")
-        return sorted(r["version"] for r in log.select("version").distinct().collect())
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log")
     except AnalysisException:
-        return []
+        return None
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log")
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-    except AnalysisException:
+    log = _log(spark, root)
+    if log is None:
         return None
+    row = log.agg(F.max("version").alias("v")).first()
+    return None if row is None or row["v"] is None else int(row["v"])
+
 
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    log = _log(spark, root)
+    return log is not None and log.filter(F.col("version") == version).limit(1).count() > 0
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+
+def read_version(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame | None:
     version = latest_version(spark, root) if version is None else version
     if version is None:
         return None
-    return spark.read.parquet(f"{root}/v={version}")
+    return spark.read.parquet(f"{root}/{table}/v={version}")
+
+
+def write_table(root: str, table: str, df: DataFrame, version: int) -> DataFrame:
+    """Write one table of a version (not yet visible) and return it read back."""
+    path = f"{root}/{table}/v={version}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def commit_version(spark: SparkSession, root: str, df: DataFrame, version: int) -> None:
-    """Write ``df`` as ``version`` and log it; an already logged version is kept."""
-    if version in committed_versions(spark, root):
-        return
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+def commit(spark: SparkSession, root: str, version: int) -> None:
+    """Make every table written for ``version`` visible at once."""
     entry = spark.createDataFrame([(int(version), datetime.now(timezone.utc))], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
