@@ -35,7 +35,7 @@ def _sliced(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -
     return (
         df.repartitionByRange(num_slices(df.sparkSession), *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_rw_slice", F.spark_partition_id())
     )
 
 
@@ -59,23 +59,23 @@ def rank_within(
     group_cols = list(group_cols)
     sliced = (
         _sliced(df, group_cols, order)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_rw_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    stats = sliced.groupBy(*group_cols, "_slice").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    stats = sliced.groupBy(*group_cols, "_rw_slice").agg(
+        F.count(F.lit(1)).alias("_rw_n"), F.min("_rw_pos").alias("_rw_first")
     )
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group_cols).orderBy("_rw_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
         *group_cols,
-        "_slice",
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        "_rw_slice",
+        "_rw_first",
+        F.coalesce(F.sum("_rw_n").over(before), F.lit(0)).alias("_rw_offset"),
     )
-    out = _join_offsets(sliced, offsets, group_cols + ["_slice"])
+    out = _join_offsets(sliced, offsets, group_cols + ["_rw_slice"])
     return out.withColumn(
-        rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
-    ).drop("_slice", "_pos", "_first", "_offset")
+        rank_col, (F.col("_rw_offset") + F.col("_rw_pos") - F.col("_rw_first") + F.lit(1)).cast("long")
+    ).drop("_rw_slice", "_rw_pos", "_rw_first", "_rw_offset")
 
 
 def _local_cumsum(group_cols: list[str], value_cols: list[str], out_cols: list[str]):
@@ -130,15 +130,15 @@ def running_totals(
         sliced.schema.fields + [T.StructField(c, T.LongType()) for c in local_out]
     )
     local = sliced.mapInPandas(_local_cumsum(group_cols, local_names, local_out), schema)
-    totals = sliced.groupBy(*group_cols, "_slice").agg(*[F.sum(c).alias(c) for c in local_names])
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*group_cols, "_rw_slice").agg(*[F.sum(c).alias(c) for c in local_names])
+    before = Window.partitionBy(*group_cols).orderBy("_rw_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,
-        "_slice",
+        "_rw_slice",
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o_{v}") for c, v in zip(local_names, value_cols)],
     )
-    out = _join_offsets(local, offsets, group_cols + ["_slice"])
+    out = _join_offsets(local, offsets, group_cols + ["_rw_slice"])
     for v, o in zip(value_cols, out_cols):
         out = out.withColumn(o, F.col(f"_o_{v}") + F.col(f"_l_{v}"))
-    drop = ["_slice"] + local_names + local_out + [f"_o_{v}" for v in value_cols]
+    drop = ["_rw_slice"] + local_names + local_out + [f"_o_{v}" for v in value_cols]
     return out.drop(*drop)

@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from rarewatch.config import materialize, scratch_path
 from pyspark.sql import functions as F
 
-from rarewatch.operators import cleaning, cost, metrics, profiling, splitting, thresholds, trials
+from rarewatch.operators import (
+    cleaning,
+    cost,
+    features,
+    metrics,
+    profiling,
+    rebalancing,
+    splitting,
+    thresholds,
+    trials,
+)
 from rarewatch.plans import ingest
 from rarewatch.sources import exports, tables
+from rarewatch.sources.schemas import PREDICTORS
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +190,10 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows of the 80/20 split joined back to the clean table."""
-    split = split_table(spark, data_dir).filter("is_train").select("txn_id")
-    return clean_table(spark, data_dir).join(split, "txn_id")
+    """Training rows of the 80/20 split joined back to the clean table, materialised."""
+    clean = clean_table(spark, data_dir)
+    split = splitting.stratified_split(clean, 0.8, "split:42").filter("is_train").select("txn_id")
+    return materialize(clean.join(split, "txn_id"), "train")
 
 
 def folds_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +280,67 @@ def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     T = trials_table(spark, data_dir)
     run_id = T.agg(F.min("run_id")).first()[0]
     return exports.export_run(T, run_id, scratch_path(spark, "exports"))
+
+
+# Feature preparation -------------------------------------------------------------
+
+
+def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.near_zero_variance(training_rows(spark, data_dir))
+
+
+def roc_feature_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.roc_feature_select(training_rows(spark, data_dir))
+
+
+def prepared_split(spark: SparkSession, data_dir: str):
+    """Fit the filter-and-scale recipe on training rows; return (recipe, prepared rows)
+    with every clean row, training and test alike, materialised."""
+    clean = clean_table(spark, data_dir)
+    split = materialize(splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"), "split")
+    rows = clean.join(split, "txn_id")
+    recipe = features.fit_recipe(rows.filter("is_train"))
+    prepared = features.prepared_columns(recipe, rows, ["txn_id", "is_train", "class"])
+    return recipe, materialize(prepared, "prepared")
+
+
+def recipe_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rec_1800: near-zero-variance filter and scaling fitted on training rows, applied to all."""
+    return prepared_split(spark, data_dir)[1]
+
+
+# Neighbours and rebalancing ------------------------------------------------------
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = training_rows(spark, data_dir)
+    nn = rebalancing.minority_neighbors(train, PREDICTORS, 5)
+    return nn.select(F.col("qid").alias("txn_id"), "rank", F.col("nid").alias("neighbor_id"), "distance")
+
+
+def _synthetic_output(df: DataFrame) -> DataFrame:
+    return df.select("parent_id", "neighbor_id", "u", *PREDICTORS, "class")
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synthetic_output(rebalancing.smote(training_rows(spark, data_dir), PREDICTORS, 5, 0.5, 123))
+
+
+def borderline_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synthetic_output(rebalancing.borderline_smote(training_rows(spark, data_dir), PREDICTORS, 5, 0.5, 135))
+
+
+def adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synthetic_output(rebalancing.adasyn(training_rows(spark, data_dir), PREDICTORS, 5, 0.5, 135))
+
+
+def rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _synthetic_output(rebalancing.rose(training_rows(spark, data_dir), PREDICTORS, 0.5, 245))
+
+
+def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalancing.tomek_links(training_rows(spark, data_dir), PREDICTORS, exact=True)
+
+
+def tomek_links_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalancing.tomek_links(training_rows(spark, data_dir), PREDICTORS, exact=False)

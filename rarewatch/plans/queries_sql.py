@@ -20,6 +20,8 @@ from rarewatch.operators.metrics import (
     PR_AUC_CTE_SQL,
     PR_CURVE_CTE_SQL,
 )
+from rarewatch.operators.rebalancing import MINORITY_NEIGHBORS_SQL, TOMEK_KEPT_SQL
+from rarewatch.operators.features import NEAR_ZERO_VARIANCE_SQL, ROC_SELECT_SQL
 from rarewatch.operators.profiling import (
     CLASS_BALANCE_SQL,
     CLASS_DENSITY_SQL,
@@ -163,3 +165,8 @@ FIRST_RUN_LEADERBOARD = f"""WITH {TRIALS_CTE_SQL}
 SELECT metric, rank, model_id, algorithm, mean FROM (
   SELECT *, row_number() OVER (PARTITION BY metric ORDER BY mean DESC, model_id)::INTEGER AS rank
   FROM summary WHERE run_id = (SELECT min(run_id) FROM T))"""
+
+TRAIN_NEAR_ZERO_VARIANCE = f"{_CLEAN}, {SPLIT_CTE_SQL}, {NEAR_ZERO_VARIANCE_SQL}"
+TRAIN_ROC_SELECT = f"{_CLEAN}, {SPLIT_CTE_SQL}, {ROC_SELECT_SQL}"
+TRAIN_MINORITY_NEIGHBORS = f"{_CLEAN}, {SPLIT_CTE_SQL}, {MINORITY_NEIGHBORS_SQL}"
+TRAIN_TOMEK_KEPT = f"{_CLEAN}, {SPLIT_CTE_SQL}, {TOMEK_KEPT_SQL}"
