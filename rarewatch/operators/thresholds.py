@@ -179,3 +179,77 @@ least_loss AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY loss, idx) AS rn FROM losses)
   WHERE rn = 1)
 """
+
+
+def _apply_cutoffs(rows: DataFrame, cutoffs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Confusion counts and loss of each (group, policy) cut-off on rows, p1 > t.
+
+    ``cutoffs`` holds a few rows per group (one per policy), so it is
+    broadcast; each row meets only its group's cut-offs.
+    """
+    joined = rows.join(F.broadcast(cutoffs), list(group_cols))
+    flag = F.col("p1") > F.col("threshold")
+    pos, neg = F.col("class") == 1, F.col("class") == 0
+    return joined.groupBy(*group_cols, "policy", "threshold").agg(
+        F.count_if(flag & pos).alias("tp"),
+        F.count_if(flag & neg).alias("fp"),
+        F.count_if(~flag & pos).alias("fn"),
+        F.count_if(~flag & neg).alias("tn"),
+        F.coalesce(F.sum(F.when(flag & neg, cents())), F.lit(0)).alias("_fp_cents"),
+        F.coalesce(F.sum(F.when(~flag & pos, cents())), F.lit(0)).alias("_fn_cents"),
+    )
+
+
+def threshold_transfer(scored_split: DataFrame, target: float = 0.9, group_cols: Sequence[str] = GROUP) -> DataFrame:
+    """The recall-target cut-off chosen on training rows, applied to training and
+    test rows alike. ``scored_split`` is S with an ``is_train`` column."""
+    group_cols = list(group_cols)
+    chosen = threshold_choices(scored_split.filter("is_train"), target, 0.9, 1000, group_cols).filter(
+        F.col("policy") == f"recall_{target:g}"
+    )
+    cut = chosen.select(*group_cols, F.col("threshold").alias("_t"))
+    rows = scored_split.join(F.broadcast(cut), group_cols)
+    flag = F.col("p1") > F.col("_t")
+    pos, neg = F.col("class") == 1, F.col("class") == 0
+    counts = rows.groupBy(*group_cols, "is_train").agg(
+        F.first("_t").alias("threshold"),
+        F.count_if(flag & pos).alias("tp"),
+        F.count_if(flag & neg).alias("fp"),
+        F.count_if(~flag & pos).alias("fn"),
+        F.count_if(~flag & neg).alias("tn"),
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        *group_cols, "is_train", "threshold", "tp", "fp", "fn", "tn",
+        safe_ratio(tp, tp + fn).alias("recall"), safe_ratio(tp, tp + fp).alias("precision"),
+    )
+
+
+def policy_cutoffs(train_scored: DataFrame, group_cols: Sequence[str] = GROUP, default: float = 0.5) -> DataFrame:
+    """Per group: the default cut-off, the 90%-recall grid cut-off and the
+    least-loss grid cut-off, all chosen on the given (training) rows."""
+    group_cols = list(group_cols)
+    groups = train_scored.select(*group_cols).distinct()
+    base = groups.select(*group_cols, F.lit("default").alias("policy"), F.lit(float(default)).alias("threshold"))
+    recall = threshold_choices(train_scored, 0.9, 0.9, 1000, group_cols).filter(F.col("policy") == "recall_0.9")
+    least = min_loss_threshold(train_scored, 1001, group_cols)
+    return base.unionByName(recall.select(*group_cols, "policy", "threshold")).unionByName(
+        least.select(*group_cols, F.lit("min_loss").alias("policy"), "threshold")
+    )
+
+
+def policy_comparison(scored_split: DataFrame, group_cols: Sequence[str] = GROUP) -> DataFrame:
+    """Default, 90%-recall and least-loss policies chosen on training rows and
+    judged on test rows: recall, precision and money lost."""
+    group_cols = list(group_cols)
+    cutoffs = policy_cutoffs(scored_split.filter("is_train"), group_cols)
+    counts = _apply_cutoffs(scored_split.filter(~F.col("is_train")), cutoffs, group_cols)
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        *group_cols,
+        "policy",
+        "threshold",
+        safe_ratio(tp, tp + fn).alias("recall"),
+        safe_ratio(tp, tp + fp).alias("precision"),
+        ((F.col("_fp_cents") + 10 * F.col("_fn_cents")) / F.lit(1000.0)).alias("loss"),
+    )

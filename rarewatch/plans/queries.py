@@ -344,3 +344,17 @@ def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tomek_links_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.tomek_links(training_rows(spark, data_dir), PREDICTORS, exact=False)
+
+
+def scored_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S with the 80/20 split flag of each transaction."""
+    split = splitting.stratified_split(clean_table(spark, data_dir), 0.8, "split:42").select("txn_id", "is_train")
+    return scored_table(spark, data_dir).join(split, "txn_id")
+
+
+def threshold_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thresholds.threshold_transfer(scored_with_split(spark, data_dir), 0.9)
+
+
+def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thresholds.policy_comparison(scored_with_split(spark, data_dir))

@@ -170,3 +170,35 @@ TRAIN_NEAR_ZERO_VARIANCE = f"{_CLEAN}, {SPLIT_CTE_SQL}, {NEAR_ZERO_VARIANCE_SQL}
 TRAIN_ROC_SELECT = f"{_CLEAN}, {SPLIT_CTE_SQL}, {ROC_SELECT_SQL}"
 TRAIN_MINORITY_NEIGHBORS = f"{_CLEAN}, {SPLIT_CTE_SQL}, {MINORITY_NEIGHBORS_SQL}"
 TRAIN_TOMEK_KEPT = f"{_CLEAN}, {SPLIT_CTE_SQL}, {TOMEK_KEPT_SQL}"
+
+_SCORED_SPLIT = f"""WITH {SCORED_CTE_SQL}, {SPLIT_CTE_SQL},
+scored_all AS (SELECT s.*, p.is_train FROM scored s JOIN split p USING (txn_id))"""
+
+_TRAIN_CHOICE = THRESHOLD_SWEEP_CTE_SQL.replace("FROM scored s CROSS JOIN grid g", "FROM scored_all s CROSS JOIN grid g WHERE s.is_train")
+_TRAIN_LOSS = LOSS_CURVE_CTE_SQL.replace("FROM scored s CROSS JOIN loss_grid g", "FROM scored_all s CROSS JOIN loss_grid g WHERE s.is_train")
+
+TRANSFERRED_CUTOFF = f"""{_SCORED_SPLIT}, {_TRAIN_CHOICE}, {THRESHOLD_CHOICES_CTE_SQL}
+SELECT s.model_name, s.is_train, c.threshold,
+       count(*) FILTER (WHERE s.p1 > c.threshold AND s.class = 1) AS tp,
+       count(*) FILTER (WHERE s.p1 > c.threshold AND s.class = 0) AS fp,
+       count(*) FILTER (WHERE s.p1 <= c.threshold AND s.class = 1) AS fn,
+       count(*) FILTER (WHERE s.p1 <= c.threshold AND s.class = 0) AS tn,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision
+FROM scored_all s JOIN choices c ON c.model_name = s.model_name AND c.policy = 'recall_0.9'
+GROUP BY s.model_name, s.is_train, c.threshold"""
+
+POLICIES_ON_TEST = f"""{_SCORED_SPLIT}, {_TRAIN_CHOICE}, {THRESHOLD_CHOICES_CTE_SQL}, {_TRAIN_LOSS},
+cutoffs AS (
+  SELECT DISTINCT model_name, 'default' AS policy, 0.5::DOUBLE AS threshold FROM scored_all WHERE is_train
+  UNION ALL SELECT model_name, policy, threshold FROM choices WHERE policy = 'recall_0.9'
+  UNION ALL SELECT model_name, 'min_loss', threshold FROM least_loss)
+SELECT c.model_name, c.policy, c.threshold,
+       CASE WHEN count(*) FILTER (WHERE s.class = 1) > 0
+            THEN count(*) FILTER (WHERE s.p1 > c.threshold AND s.class = 1) / count(*) FILTER (WHERE s.class = 1) END AS recall,
+       CASE WHEN count(*) FILTER (WHERE s.p1 > c.threshold) > 0
+            THEN count(*) FILTER (WHERE s.p1 > c.threshold AND s.class = 1) / count(*) FILTER (WHERE s.p1 > c.threshold) END AS precision,
+       CAST(coalesce(sum(CASE WHEN s.p1 > c.threshold AND s.class = 0 THEN CAST(s.amount AS DECIMAL(18,2)) * 0.1
+                              WHEN s.p1 <= c.threshold AND s.class = 1 THEN CAST(s.amount AS DECIMAL(18,2)) END), 0) AS DOUBLE) AS loss
+FROM cutoffs c JOIN scored_all s ON s.model_name = c.model_name AND NOT s.is_train
+GROUP BY c.model_name, c.policy, c.threshold"""
