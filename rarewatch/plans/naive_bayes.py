@@ -1,0 +1,129 @@
+"""Naive Bayes on per-class Gaussian kernel densities of each predictor.
+
+For each class c and predictor j, f_cj is the kernel density of the class's
+training values (Silverman bandwidth times ``smoothness``). A test row's log
+score is log(prior_c) + sum_j log f_cj(x_j), computed in log space so tiny
+densities never underflow.
+
+The kernel sums are exact and distributed: distinct test values and weighted
+distinct training values are cut into chunks, every (test chunk, training
+chunk) pair of a predictor is one ``cogroup`` task that returns a partial
+log-sum-exp per test value and class, and partials merge exactly in a
+grouped aggregation. No predictor's values are held by one task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rarewatch.operators.profiling import exact_quantiles
+
+TEST_CHUNK = 5_000
+TRAIN_CHUNK = 50_000
+
+
+def _bandwidths(train: DataFrame, cols: Sequence[str], smoothness: float) -> dict:
+    long = train.unpivot(["txn_id", "class"], list(cols), "variable", "value")
+    stats = long.groupBy("variable", "class").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("sd"))
+    quart = exact_quantiles(long, [0.25, 0.75], ("variable", "class")).groupBy("variable", "class").agg(
+        F.max(F.when(F.col("_pi") == 0, F.col("q"))).alias("q25"),
+        F.max(F.when(F.col("_pi") == 1, F.col("q"))).alias("q75"),
+    )
+    out = {}
+    for r in stats.join(quart, ["variable", "class"]).collect():
+        if r["n"] < 2 or not r["sd"]:
+            continue
+        m = min(r["sd"], (r["q75"] - r["q25"]) / 1.34)
+        if m == 0:
+            m = r["sd"]
+        out[(r["variable"], int(r["class"]))] = (0.9 * m * r["n"] ** (-0.2) * smoothness, int(r["n"]))
+    return out
+
+
+def _partial_lse(bw: dict):
+    def run(key, test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        cols = {"variable": [], "value": [], "class": [], "mx": [], "s": []}
+        if test.empty or train.empty:
+            return pd.DataFrame(cols)
+        var = key[0]
+        xs = test["value"].to_numpy(dtype="float64")
+        for cls, g in train.groupby("class"):
+            if (var, int(cls)) not in bw:
+                continue
+            h = bw[(var, int(cls))][0]
+            v = g["value"].to_numpy(dtype="float64")
+            logw = np.log(g["w"].to_numpy(dtype="float64"))
+            for s in range(0, len(xs), 512):
+                z = (xs[s : s + 512, None] - v[None, :]) / h
+                t = -0.5 * z * z + logw[None, :]
+                mx = t.max(axis=1)
+                tot = np.exp(t - mx[:, None]).sum(axis=1)
+                cols["variable"] += [var] * len(mx)
+                cols["value"] += list(xs[s : s + 512])
+                cols["class"] += [int(cls)] * len(mx)
+                cols["mx"] += list(mx)
+                cols["s"] += list(tot)
+        return pd.DataFrame(cols)
+
+    return run
+
+
+def kernel_naive_bayes(
+    train: DataFrame, test: DataFrame, cols: Sequence[str], smoothness: float = 1.0, threshold: float = 0.5
+) -> DataFrame:
+    """Score test rows: (txn_id, class, p1, prediction). Inputs carry txn_id,
+    class and the (prepared) predictor columns."""
+    bw = _bandwidths(train, cols, smoothness)
+    counts = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+    train_vals = (
+        train.unpivot(["class"], list(cols), "variable", "value")
+        .groupBy("variable", "class", "value")
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    test_long = test.unpivot(["txn_id"], list(cols), "variable", "value")
+    test_vals = test_long.select("variable", "value").distinct()
+    n_tv = test_vals.count()
+    n_rv = train_vals.count()
+    t_chunks = max(1, math.ceil(n_tv / (TEST_CHUNK * len(cols))))
+    r_chunks = max(1, math.ceil(n_rv / (TRAIN_CHUNK * len(cols))))
+    left = test_vals.withColumn("_tc", F.pmod(F.xxhash64("value"), F.lit(t_chunks))).withColumn(
+        "_rc", F.explode(F.sequence(F.lit(0), F.lit(r_chunks - 1)))
+    )
+    right = train_vals.withColumn("_rc", F.pmod(F.xxhash64("value", "class"), F.lit(r_chunks))).withColumn(
+        "_tc", F.explode(F.sequence(F.lit(0), F.lit(t_chunks - 1)))
+    )
+    partial = (
+        left.groupBy("variable", "_tc", "_rc")
+        .cogroup(right.groupBy("variable", "_tc", "_rc"))
+        .applyInPandas(_partial_lse(bw), "variable string, value double, class int, mx double, s double")
+    )
+    merged = partial.groupBy("variable", "value", "class").agg(
+        F.max("mx").alias("_m"), F.collect_list(F.struct("mx", "s")).alias("_parts")
+    )
+    norm = {k: math.log(v[1] * v[0] * math.sqrt(2 * math.pi)) for k, v in bw.items()}
+    norm_df = train.sparkSession.createDataFrame(
+        [(k[0], k[1], v) for k, v in norm.items()], "variable string, class int, _norm double"
+    )
+    total = F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["s"] * F.exp(p["mx"] - F.col("_m")))
+    logf = merged.join(F.broadcast(norm_df), ["variable", "class"]).select(
+        "variable", "value", "class", (F.col("_m") + F.log(total) - F.col("_norm")).alias("logf")
+    )
+    per_row = test_long.join(logf, ["variable", "value"]).groupBy("txn_id").agg(
+        *[F.sum(F.when(F.col("class") == c, F.col("logf"))).alias(f"_l{c}") for c in (0, 1)]
+    )
+    l0 = F.col("_l0") + F.lit(math.log(counts.get(0, 0) / n) if counts.get(0) else float("-inf"))
+    l1 = F.col("_l1") + F.lit(math.log(counts.get(1, 0) / n) if counts.get(1) else float("-inf"))
+    p1 = F.when(l1.isNull() & l0.isNull(), F.lit(None)).when(l1.isNull(), F.lit(0.0)).when(l0.isNull(), F.lit(1.0)).otherwise(
+        1.0 / (1.0 + F.exp(F.least(l0 - l1, F.lit(700.0))))
+    )
+    scored = test.select("txn_id", "class").join(per_row, "txn_id", "left")
+    return scored.select("txn_id", "class", p1.alias("p1")).withColumn(
+        "prediction", (F.col("p1") > threshold).cast("int")
+    )

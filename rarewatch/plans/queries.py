@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarewatch.config import materialize, scratch_path
+from rarewatch.config import materialize, scratch_path, state_path
 from pyspark.sql import functions as F
 
 from rarewatch.operators import (
@@ -23,8 +23,9 @@ from rarewatch.operators import (
     thresholds,
     trials,
 )
-from rarewatch.plans import ingest
-from rarewatch.sources import exports, tables
+from rarewatch.plans import ingest, models, stacking
+from rarewatch.plans.naive_bayes import kernel_naive_bayes
+from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import PREDICTORS
 
 
@@ -358,3 +359,81 @@ def threshold_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.policy_comparison(scored_with_split(spark, data_dir))
+
+
+# Models ---------------------------------------------------------------------------
+
+
+def registry_root(spark: SparkSession) -> str:
+    return state_path(spark, "model-registry")
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows) of the clean table under the 80/20 split."""
+    clean = clean_table(spark, data_dir)
+    split = materialize(splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"), "split")
+    rows = clean.join(split, "txn_id")
+    return rows.filter("is_train").drop("is_train"), rows.filter(~F.col("is_train")).drop("is_train")
+
+
+def _train_and_score(spark: SparkSession, data_dir: str, algorithm: str, params: dict | None = None) -> DataFrame:
+    train, test = split_rows(spark, data_dir)
+    model = models.fit_workflow(train, algorithm, params, seed=1)
+    n_features = len(model.stages[0].getInputCols())
+    registry.save(spark, registry_root(spark), algorithm, model, n_features)
+    return models.probability_of_fraud(model, test).select("txn_id", "class", "p1", "prediction")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "logistic_regression")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "random_forest")
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "decision_tree")
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "boosted_trees")
+
+
+def neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "neural_network")
+
+
+def polynomial_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_score(spark, data_dir, "polynomial_svm")
+
+
+def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    recipe, prepared = prepared_split(spark, data_dir)
+    kept = features.recipe_columns(recipe)
+    train = prepared.filter("is_train")
+    test = prepared.filter(~F.col("is_train"))
+    return kernel_naive_bayes(train, test, kept, smoothness=1.0)
+
+
+def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = split_rows(spark, data_dir)
+    folds = splitting.stratified_kfold(train.select("txn_id", "class"), 10, "fold:42").select("txn_id", "fold")
+    train = materialize(train.join(folds, "txn_id"), "train-folds")
+    full, meta, names = stacking.fit_stack(train)
+    return stacking.score_stack(full, meta, names, test)
+
+
+def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every clean row with the latest saved logistic_regression workflow,
+    fitting and saving one first when the registry has none."""
+    root = registry_root(spark)
+    if registry.latest(spark, root, "logistic_regression") is None:
+        logistic_regression(spark, data_dir)
+    model, version, threshold = registry.load(spark, root, "logistic_regression")
+    scored = models.probability_of_fraud(model, clean_table(spark, data_dir), threshold)
+    out = scored.select(
+        "txn_id", F.lit("logistic_regression").alias("model_name"), F.lit(str(version)).alias("model_version"),
+        "p1", "prediction",
+    )
+    return materialize(out, "batch-scores")
