@@ -169,3 +169,10 @@ def probability_of_fraud(model: Transformer, rows: DataFrame, threshold: float =
     p1 = vector_to_array(F.col("probability"))[1]
     keep = [c for c in rows.columns]
     return scored.select(*keep, p1.alias("p1")).withColumn("prediction", (F.col("p1") > threshold).cast("int"))
+
+
+def assemble_prepared(recipe: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """The ``features`` vector of rows whose predictors are already scaled
+    (for example resampled rows), in the recipe's column order."""
+    kept = list(recipe.stages[0].getInputCols())
+    return VectorAssembler(inputCols=kept, outputCol=FEATURES).transform(prepared)

@@ -437,3 +437,85 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         "p1", "prediction",
     )
     return materialize(out, "batch-scores")
+
+
+# Oversampled recipe and registry ---------------------------------------------------
+
+
+def oversampled_split(spark: SparkSession, data_dir: str):
+    """rec_3600 on training rows: recipe, then borderline SMOTE on the scaled
+    predictors, then Tomek-link removal among real and synthetic rows.
+    Returns (recipe, resampled training rows, prepared test rows)."""
+    recipe, prepared = prepared_split(spark, data_dir)
+    kept = features.recipe_columns(recipe)
+    train = prepared.filter("is_train")
+    synthetic = rebalancing.borderline_smote(train, kept, 5, 0.5, 135)
+    synth_rows = synthetic.select(
+        F.col("synthetic_id").alias("txn_id"), F.lit(True).alias("is_train"), "class", *kept
+    )
+    pool = materialize(
+        train.select("txn_id", "is_train", "class", *kept).withColumn("is_synthetic", F.lit(False)).unionByName(
+            synth_rows.withColumn("is_synthetic", F.lit(True))
+        ),
+        "oversampled",
+    )
+    removed = rebalancing.tomek_removals(pool, kept)
+    kept_rows = pool.join(removed, "txn_id", "left_anti")
+    test = prepared.filter(~F.col("is_train"))
+    return recipe, kept_rows, test
+
+
+def recipe_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    recipe, train, test = oversampled_split(spark, data_dir)
+    columns = list(PREDICTORS)
+    train_out = train.select(
+        F.when(F.col("is_synthetic"), F.lit(None).cast("long")).otherwise(F.col("txn_id")).alias("txn_id"),
+        "is_train", "is_synthetic", "class",
+        *[(F.col(c) if c in train.columns else F.lit(None).cast("double")).alias(c) for c in columns],
+    )
+    test_out = test.select("txn_id", "is_train", F.lit(False).alias("is_synthetic"), "class", *columns)
+    return train_out.unionByName(test_out)
+
+
+def rebalance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts of the training set each rebalancing recipe yields."""
+    train = training_rows(spark, data_dir)
+    real = train.select("class", F.lit(False).alias("_syn"))
+    recipes = {
+        "basic": real,
+        "smote": real.unionByName(rebalancing.smote(train).select("class", F.lit(True).alias("_syn"))),
+        "adasyn": real.unionByName(rebalancing.adasyn(train).select("class", F.lit(True).alias("_syn"))),
+        "borderline_smote": real.unionByName(
+            rebalancing.borderline_smote(train).select("class", F.lit(True).alias("_syn"))
+        ),
+        "rose": rebalancing.rose(train).select("class", F.lit(True).alias("_syn")),
+    }
+    parts = []
+    for name, rows in recipes.items():
+        counts = rows.groupBy("class").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if("_syn").alias("n_synthetic")
+        )
+        frame = spark.createDataFrame([(name, 0), (name, 1)], "recipe string, class int")
+        parts.append(
+            frame.join(counts, "class", "left").select(
+                "recipe", "class", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                F.coalesce("n_synthetic", F.lit(0)).alias("n_synthetic"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save two fitted workflows (filter-and-scale, and oversampled) as fit_1800 and
+    fit_3600 in a fresh registry folder, reload the latest of each, and list it."""
+    root = scratch_path(spark, "registry")
+    train, _ = split_rows(spark, data_dir)
+    plain = models.fit_workflow(train, "logistic_regression")
+    registry.save(spark, root, "fit_1800", plain, len(plain.stages[0].getInputCols()))
+    recipe, resampled, _ = oversampled_split(spark, data_dir)
+    over = models.fit_on_prepared(models.assemble_prepared(recipe, resampled), recipe, "logistic_regression")
+    registry.save(spark, root, "fit_3600", over, len(recipe.stages[0].getInputCols()))
+    return registry.listing(spark, root).select("model_name", "version", "saved_ts", "n_features")
