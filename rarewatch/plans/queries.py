@@ -26,7 +26,8 @@ from rarewatch.operators import (
 from rarewatch.plans import ingest, models, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
 from rarewatch.sources import exports, registry, tables
-from rarewatch.sources.schemas import PREDICTORS
+from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
+from rarewatch.streaming import feeds
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,3 +520,45 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     over = models.fit_on_prepared(models.assemble_prepared(recipe, resampled), recipe, "logistic_regression")
     registry.save(spark, root, "fit_3600", over, len(recipe.stages[0].getInputCols()))
     return registry.listing(spark, root).select("model_name", "version", "saved_ts", "n_features")
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def _stream_roots(spark: SparkSession) -> dict[str, str]:
+    base = scratch_path(spark, "streams")
+    return {k: f"{base}/{k}" for k in ("txns", "scores", "txns_ck", "scores_ck")}
+
+
+def _run_feed_streams(spark: SparkSession, data_dir: str, scores: bool = True, valid_only: bool = False):
+    roots = _stream_roots(spark)
+    feeds.transactions_stream(spark, f"{data_dir}/card_txns*.parquet", roots["txns"], roots["txns_ck"])
+    if scores:
+        feeds.scores_stream(spark, f"{data_dir}/alert_scores*.parquet", roots["scores"], roots["scores_ck"], valid_only)
+    return roots
+
+
+def transactions_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    roots = _run_feed_streams(spark, data_dir, scores=False)
+    return feeds.clean_state(spark, roots["txns"]).select(*CLEAN_COLUMNS)
+
+
+def scores_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    roots = _run_feed_streams(spark, data_dir)
+    return feeds.scored_state(spark, roots["txns"], roots["scores"])
+
+
+def score_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    roots = _stream_roots(spark)
+    feeds.scores_stream(spark, f"{data_dir}/alert_scores*.parquet", roots["scores"], roots["scores_ck"], valid_only=True)
+    return feeds.open_alerts(spark, roots["scores"], 0.5)
+
+
+def hourly_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    roots = _run_feed_streams(spark, data_dir)
+    return feeds.hourly_monitor(feeds.scored_state(spark, roots["txns"], roots["scores"], ("event_ts",)))
+
+
+def metrics_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    roots = _run_feed_streams(spark, data_dir)
+    return feeds.model_metrics(materialize(feeds.scored_state(spark, roots["txns"], roots["scores"]), "stream-scored"))

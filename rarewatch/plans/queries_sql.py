@@ -202,3 +202,28 @@ SELECT c.model_name, c.policy, c.threshold,
                               WHEN s.p1 <= c.threshold AND s.class = 1 THEN CAST(s.amount AS DECIMAL(18,2)) END), 0) AS DOUBLE) AS loss
 FROM cutoffs c JOIN scored_all s ON s.model_name = c.model_name AND NOT s.is_train
 GROUP BY c.model_name, c.policy, c.threshold"""
+
+STREAMED_CLEAN = CLEAN_TRANSACTIONS_SQL
+STREAMED_SCORED = SCORED_TRANSACTIONS_SQL
+
+OPEN_ALERTS = """
+SELECT txn_id, model_name, score_id, model_version, scored_ts, p1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id, model_name ORDER BY scored_ts DESC, score_id DESC) AS _rn
+  FROM alert_scores WHERE p1 IS NOT NULL AND NOT isnan(p1))
+WHERE _rn = 1 AND p1 > 0.5"""
+
+HOURLY_MONITOR = f"""WITH {SCORED_CTE_SQL},
+timed AS (SELECT s.*, c.event_ts FROM scored s JOIN clean c USING (txn_id))
+SELECT model_name, to_timestamp(floor(epoch(event_ts) / 3600) * 3600) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE class = 1) AS positives, count(*) FILTER (WHERE p1 > 0.5) AS flagged,
+       count(*) FILTER (WHERE p1 > 0.5 AND class = 1) AS tp,
+       CASE WHEN positives > 0 THEN tp / positives END AS recall,
+       CASE WHEN flagged > 0 THEN tp / flagged END AS precision,
+       CAST(coalesce(sum(CASE WHEN p1 <= 0.5 AND class = 1 THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS DOUBLE) AS amount_missed
+FROM timed GROUP BY ALL"""
+
+MODEL_METRICS = f"""WITH {SCORED_CTE_SQL}, {PR_CURVE_CTE_SQL}, {PR_AUC_CTE_SQL}, {LOSS_CURVE_CTE_SQL}
+SELECT m.model_name, count(*) AS n, count(*) FILTER (WHERE class = 1) AS positives, a.pr_auc,
+       l.threshold, CAST(l.loss AS DOUBLE) AS loss
+FROM scored m JOIN auc a USING (model_name) JOIN least_loss l USING (model_name)
+GROUP BY m.model_name, a.pr_auc, l.threshold, l.loss"""
