@@ -134,7 +134,14 @@ def recipe_stages(kept: Sequence[str]) -> list:
 
 
 def with_label(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(LABEL, F.col("class").cast("double"))
+    """Rows with a double label, placed by txn_id: hash-partitioned and sorted,
+    so seeded learners (bootstrap samples, feature subsets) see the same rows in
+    the same order on every run, however the input was partitioned."""
+    labelled = rows.withColumn(LABEL, F.col("class").cast("double"))
+    if "txn_id" in rows.columns:
+        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        labelled = labelled.repartition(n, "txn_id").sortWithinPartitions("txn_id")
+    return labelled
 
 
 def kept_predictors(train: DataFrame, cols: Sequence[str] = PREDICTORS) -> list[str]:

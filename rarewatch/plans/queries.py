@@ -23,7 +23,7 @@ from rarewatch.operators import (
     thresholds,
     trials,
 )
-from rarewatch.plans import ingest, models, stacking
+from rarewatch.plans import genetic, ingest, jobs, models, selection, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
 from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
@@ -562,3 +562,101 @@ def hourly_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = _run_feed_streams(spark, data_dir)
     return feeds.model_metrics(materialize(feeds.scored_state(spark, roots["txns"], roots["scores"]), "stream-scored"))
+
+
+# Model selection and searches -------------------------------------------------------
+
+
+def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the 80/20 split with their stratified fold, materialised."""
+    train, _ = split_rows(spark, data_dir)
+    folds = splitting.stratified_kfold(train.select("txn_id", "class"), 10, "fold:42").select("txn_id", "fold")
+    return materialize(train.join(folds, "txn_id"), "train-folds")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold metrics of the default logistic regression on the filter-and-scale recipe."""
+    return selection.cross_validate(
+        training_folds(spark, data_dir), "logistic_regression", None, "basic_logistic_regression_1",
+        "basic_logistic_regression", "basic",
+    )
+
+
+def workflow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.workflow_comparison(training_folds(spark, data_dir))
+
+
+ANNEAL_WORKFLOWS = [
+    (f"{recipe}_{algorithm}", kind, algorithm)
+    for recipe, kind in selection.RECIPES.items()
+    for algorithm in selection.COMPARISON_FAMILIES
+]
+
+
+def annealing_search(spark: SparkSession, data_dir: str, max_iter: int = 2, no_improve: int = 10) -> DataFrame:
+    """Annealing over the ten workflows. The default budget here is two
+    iterations after the start; the job version runs the full 30 / 10."""
+    space = tables.read_search_space(spark, data_dir)
+    return selection.annealing_search(
+        training_folds(spark, data_dir), space, ANNEAL_WORKFLOWS, max_iter, no_improve, 31,
+        scratch_path(spark, "anneal-log"),
+    )
+
+
+def budgeted_automl(spark: SparkSession, data_dir: str, budget_s: float = 120.0) -> DataFrame:
+    space = tables.read_search_space(spark, data_dir)
+    return selection.budgeted_automl(training_folds(spark, data_dir), space, "rec_1800", budget_s, seed=1, max_models=8)
+
+
+def holdout_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Downsampled rows without time_s, split 3:1 within class by hash rank."""
+    down = splitting.downsample_majority(clean_table(spark, data_dir), 50_000, "down:10").drop("time_s")
+    rows = materialize(splitting.holdout_split(down, 0.75, "split:10"), "holdout")
+    return rows.filter("is_train").drop("is_train"), rows.filter(~F.col("is_train")).drop("is_train")
+
+
+def holdout_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = holdout_rows(spark, data_dir)
+    mtry, trees, min_n, threshold, fitness = genetic.holdout_fitness(train, test, 5.0, 500.0, 10.0, seed=10)
+    return spark.createDataFrame(
+        [(mtry, trees, min_n, threshold, fitness)], "mtry int, trees int, min_n int, threshold double, fitness double"
+    )
+
+
+def genetic_search(spark: SparkSession, data_dir: str, population: int = 6, generations: int = 3) -> DataFrame:
+    """Genetic forest search; the default budget here is 6 individuals for 3
+    generations, the job version runs 50 for up to 20."""
+    train, test = holdout_rows(spark, data_dir)
+    return genetic.genetic_search(
+        spark, train, test, population, generations, 5, 10, scratch_path(spark, "genetic-log")
+    )
+
+
+# End-to-end jobs ---------------------------------------------------------------------
+
+
+def fraud_automl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published route with small budgets (60 s and 4 models per recipe)."""
+    return jobs.fraud_automl_job(
+        spark, tables.read_card_txns(spark, data_dir), scratch_path(spark, "automl-job"), (60.0, 60.0),
+        tables.read_search_space(spark, data_dir), max_models=4,
+    )
+
+
+def anneal_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annealing route over the ten workflows, with a two-iteration budget here."""
+    return jobs.anneal_tuning_job(
+        spark, training_folds(spark, data_dir), tables.read_search_space(spark, data_dir),
+        scratch_path(spark, "anneal-job"), ANNEAL_WORKFLOWS, max_iter=2,
+    )
+
+
+def genetic_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genetic route, with 6 individuals for 3 generations here."""
+    train, test = holdout_rows(spark, data_dir)
+    return jobs.genetic_tuning_job(spark, train, test, scratch_path(spark, "genetic-job"), 6, 3)
+
+
+def oversampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, test = split_rows(spark, data_dir)
+    return jobs.oversampling_comparison(spark, training_folds(spark, data_dir), test)
