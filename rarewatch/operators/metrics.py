@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarewatch.functions.columns import safe_ratio
 from rarewatch.functions.distributions import (
@@ -75,7 +76,7 @@ def classification_metrics(
 
 
 @F.pandas_udf(
-    "acc_lower double, acc_upper double, acc_p_value double, mcnemar_p double"
+    T.StructType([T.StructField(c, T.DoubleType()) for c in ("acc_lower", "acc_upper", "acc_p_value", "mcnemar_p")])
 )
 def _confusion_tests(tp: pd.Series, fp: pd.Series, fn: pd.Series, tn: pd.Series) -> pd.DataFrame:
     rows = []

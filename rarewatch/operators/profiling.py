@@ -238,7 +238,7 @@ def point_biserial(clean: DataFrame, cols: Sequence[str] = NUMERIC) -> DataFrame
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_test_p(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([None if (a is None or np.isnan(a)) else student_t_two_sided(a, b) for a, b in zip(t, df)], dtype="float64")
 
