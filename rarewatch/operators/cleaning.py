@@ -126,7 +126,15 @@ def orphan_scores(scores: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the clean table, used as an independent check.
-_FEATURE_BAD_SQL = " OR ".join(f"{c} IS NULL OR isnan({c})" for c in FEATURES)
+
+
+def nan_sql(col: str) -> str:
+    """NaN test in DuckDB; the text cast keeps the planner from folding it away
+    using Parquet column statistics."""
+    return f"isnan(CAST(CAST({col} AS VARCHAR) AS DOUBLE))"
+
+
+_FEATURE_BAD_SQL = " OR ".join(f"{c} IS NULL OR {nan_sql(c)}" for c in FEATURES)
 CHECKED_TRANSACTIONS_SQL = f"""
 raw_distinct AS (SELECT DISTINCT * FROM card_txns),
 versioned AS (
@@ -163,7 +171,7 @@ current_scores AS (
 scored AS (
   SELECT s.txn_id, s.model_name, s.model_version, s.p1, c.amount, c.class
   FROM current_scores s JOIN clean c ON s.txn_id = c.txn_id
-  WHERE s.p1 IS NOT NULL AND NOT isnan(s.p1) AND s.p1 >= 0 AND s.p1 <= 1)
+  WHERE s.p1 IS NOT NULL AND NOT {nan_sql('s.p1')} AND s.p1 >= 0 AND s.p1 <= 1)
 """
 
 SCORED_TRANSACTIONS_SQL = f"WITH {SCORED_CTE_SQL} SELECT * FROM scored"

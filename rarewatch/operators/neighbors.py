@@ -206,7 +206,9 @@ def knn(
         return spark.createDataFrame([], "qid long, rank int, nid long, nlabel int, distance double")
     dim = len(refs.select("x").first()[0])
     n_blocks = max(1, min(MAX_BLOCKS, math.ceil(n_refs / block_rows)))
-    w = _direction(refs, dim)
+    # With one block the home block holds every reference: the first pass is exact.
+    w = _direction(refs, dim) if n_blocks > 1 else np.eye(dim)[0]
+    exact = exact and n_blocks > 1
     R = (
         _project(refs, w)
         .repartitionByRange(n_blocks, "_s", "id")
@@ -215,7 +217,7 @@ def knn(
     )
     lo, hi = _block_ranges(spark, n_blocks, R)
     Q = _project(queries, w).checkpoint()
-    widen = 0 if exact else 1
+    widen = 1 if not exact and n_blocks > 1 else 0
     first = _search(Q.withColumn("_blk", F.explode(_home_blocks(lo, hi, widen)("_s"))), R, k, exclude_self)
     first = _best(first, k).checkpoint()
     if exact:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarewatch.functions.distributions import normal_quantile, student_t_two_sided
+from rarewatch.operators.cleaning import nan_sql
 from rarewatch.operators.ordering import rank_within
 from rarewatch.sources.schemas import CARD_TXNS, NUMERIC, PREDICTORS
 
@@ -366,7 +367,7 @@ SELECT class, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct FRO
 
 MISSING_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{f.name}' AS \"column\", count(*) FILTER (WHERE {f.name} IS NULL"
-    + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+    + (f" OR {nan_sql(f.name)}" if isinstance(f.dataType, T.DoubleType) else "")
     + ") AS n_missing, 100.0 * n_missing / count(*) AS pct_missing, count(*) AS n_rows FROM raw_distinct"
     for f in CARD_TXNS.fields
 )

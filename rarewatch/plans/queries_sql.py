@@ -209,7 +209,7 @@ STREAMED_SCORED = SCORED_TRANSACTIONS_SQL
 OPEN_ALERTS = """
 SELECT txn_id, model_name, score_id, model_version, scored_ts, p1 FROM (
   SELECT *, row_number() OVER (PARTITION BY txn_id, model_name ORDER BY scored_ts DESC, score_id DESC) AS _rn
-  FROM alert_scores WHERE p1 IS NOT NULL AND NOT isnan(p1))
+  FROM alert_scores WHERE p1 IS NOT NULL AND NOT isnan(CAST(CAST(p1 AS VARCHAR) AS DOUBLE)))
 WHERE _rn = 1 AND p1 > 0.5"""
 
 HOURLY_MONITOR = f"""WITH {SCORED_CTE_SQL},
