@@ -38,3 +38,13 @@ def is_missing(col: str, numeric: bool) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, null when den is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def label_as_int(col: str = "class") -> Column:
+    """The fraud label as an integer, failing the job on any value outside {0, 1}
+    (nulls pass through; cleaning decides what to do with them)."""
+    c = F.col(col)
+    bad = c.isNotNull() & ~c.cast("int").isin(0, 1)
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"{col} must be 0 or 1, got "), c.cast("string")))).otherwise(
+        c.cast("int")
+    )

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarewatch.functions.columns import label_as_int
 from rarewatch.sources.schemas import CARD_TXNS, CLEAN_COLUMNS, FEATURES
 
 _ROW_COLS = [f.name for f in CARD_TXNS.fields if f.name != "txn_id"]
@@ -111,7 +112,7 @@ def attach_scores(current: DataFrame, clean: DataFrame, extra_cols: tuple[str, .
     """
     return (
         current.filter(valid_probability())
-        .join(clean.select("txn_id", "amount", "class", *extra_cols), "txn_id")
+        .join(clean.select("txn_id", "amount", label_as_int("class").alias("class"), *extra_cols), "txn_id")
         .select("txn_id", "model_name", "model_version", "p1", "amount", "class", *extra_cols)
     )
 
