@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.config import materialize
-from rarewatch.operators import metrics, thresholds, trials
+from rarewatch.operators import cleaning, metrics, splitting, thresholds, trials
+from rarewatch.operators.cost import loss_at_threshold
 from rarewatch.plans import genetic, models, selection
-from rarewatch.sources import exports, registry, tables
+from rarewatch.sources import exports, registry
 from rarewatch.sources.versioned import commit, latest_version, read_version, write_table
 
 
@@ -35,7 +36,7 @@ def _scored_policies(model, train: DataFrame, test: DataFrame, name: str) -> Dat
     return both
 
 
-def _leader_model(board: DataFrame, rows: DataFrame, space_rows: DataFrame | None = None):
+def _leader_model(board: DataFrame):
     means = board.filter((F.col("metric") == "pr_auc") & (F.col("algorithm") != "stacked_ensemble"))
     best = means.groupBy("model_id", "algorithm").agg(F.avg("value").alias("m"), F.first("params").alias("params"))
     top = best.orderBy(F.col("m").desc(), "model_id").first()
@@ -49,8 +50,6 @@ def fraud_automl_job(
     """Clean, split, run budgeted AutoML on rec_1800 and rec_3600, save both
     leaders, score training and test rows, and compare alert policies chosen on
     training rows on the test rows."""
-    from rarewatch.operators import cleaning, splitting
-
     clean = stage(spark, root, "clean", lambda: cleaning.ingest_transactions(card_txns).drop("time_s"))
     stage(spark, root, "quarantine", lambda: cleaning.transaction_quarantine(card_txns))
     split = stage(spark, root, "split", lambda: splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"))
@@ -66,7 +65,7 @@ def fraud_automl_job(
             spark, root, f"board_{workflow}",
             lambda: selection.budgeted_automl(train_folds, space, workflow, budget, 1, max_models, kind),
         )
-        algorithm, params = _leader_model(board, train_folds)
+        algorithm, params = _leader_model(board)
         name = "fit_1800" if workflow == "rec_1800" else "fit_3600"
         if kind == "basic":
             model = models.fit_workflow(train, algorithm, params, cols=cols)
@@ -145,8 +144,6 @@ def oversampling_comparison(
     )
     least = thresholds.min_loss_threshold(train_scores).select("model_name", F.col("threshold").alias("_t"))
     loss = test_scores.join(F.broadcast(least), "model_name")
-    from rarewatch.operators.cost import loss_at_threshold
-
     lost = loss_at_threshold(loss, "_t").select("model_name", "loss")
     out = auc.join(par, "model_name").join(lost, "model_name")
     return out.select(
