@@ -56,3 +56,24 @@ def test_score_stream_holds_scores_until_transactions_arrive(spark):
     streamed = feeds.scored_state(spark, f"{work}/t", f"{work}/s")
     batch = cleaning.ingest_scores(tables.read_alert_scores(spark, src), cleaning.ingest_transactions(tables.read_card_txns(spark, src)))
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+
+
+def test_alerts_withdraw_and_ignore_late_or_invalid_rows(spark):
+    import datetime as dt
+
+    from rarewatch.sources.schemas import ALERT_SCORES
+
+    def ts(h):
+        return dt.datetime(2026, 3, 2, h, 0, 0)
+
+    # Made-up score rows: a rescore that withdraws an alert, a NaN rescore that
+    # is ignored, and an older score arriving after a newer one.
+    first = [(1, 10, "m", "1", ts(1), 0.9), (2, 20, "m", "1", ts(1), 0.8), (3, 30, "m", "1", ts(5), 0.7)]
+    second = [(4, 10, "m", "1-r", ts(2), 0.2), (5, 20, "m", "1-r", ts(2), float("nan")), (6, 30, "m", "1", ts(3), 0.1)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feeds.merge_current_scores(spark, root, spark.createDataFrame(first, ALERT_SCORES), 1, valid_only=True)
+    feeds.merge_current_scores(spark, root, spark.createDataFrame(second, ALERT_SCORES), 2, valid_only=True)
+    # Replaying batch 2 changes nothing.
+    feeds.merge_current_scores(spark, root, spark.createDataFrame(second, ALERT_SCORES), 2, valid_only=True)
+    alerts = {r["txn_id"]: r["score_id"] for r in feeds.open_alerts(spark, root, 0.5).collect()}
+    assert alerts == {20: 2, 30: 3}
