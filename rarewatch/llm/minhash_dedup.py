@@ -1,16 +1,18 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its word shingles. Of each of 125 minima over hashed
-shingles, four bits are kept and packed into a signature of 64 bytes. Documents whose
-minima agree in all five places of one of 25 bands are candidates. Equal places of two
-signatures, less those that agree by chance, estimate their similarity; candidates that may
-reach the threshold are confirmed on their full shingle sets.
-
-Documents with equal sets are merged before the search. Within a band bucket, every document
-is first compared with one other. What this links is one group and needs no more
-comparisons; only documents left outside their bucket's main group are compared with the rest
-of the bucket. So a large group of copies costs as many comparisons as it has members, and no link between
-groups is missed.
+A document is the set of its word shingles. Documents whose minima over hashed shingles agree
+in all five places of one of 25 bands are candidates. Candidates get a signature of 1,024 more
+minima, of which only the lowest bit is kept, 128 bytes in all. The count of equal bits of two
+signatures, less those that agree by chance, estimates their similarity; pairs that may reach the
+threshold are confirmed on their full shingle sets.
+
+Documents with equal sets are merged before the search. Shingles that only one candidate has
+bound its similarity to all others from above, exactly. Within a band bucket, every document that
+can reach the threshold is first compared with one other, the one with the smallest share of such
+shingles: the text that the copies come from, or the nearest to it. What this links is one group
+and needs no more comparisons; only documents outside their bucket's main group are compared with
+the rest of the bucket, where the bound allows a link. So a large group of copies costs about as
+many comparisons as it has members, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -26,15 +28,14 @@ from rarewatch.config import materialize
 from rarewatch.llm.components import connected_components
 from rarewatch.llm.text import mixed, row_key, word_hashes
 
-BANDS, ROWS, BITS = 25, 5, 4
-_PLACES = BANDS * ROWS
-_WORDS = -(-_PLACES * BITS // 64)
-_SLACK = 0.2  # of the estimate: over five standard errors at 125 places
+BANDS, ROWS = 25, 5
+PLACES = 1024  # of the one-bit signature
+_SLACK = 0.08  # of the estimate: five standard errors at a similarity of 0.8
 _NO_ID = -(2**63)
 
 _random = np.random.default_rng(20)
-_FACTOR = _random.integers(1, 2**63, _PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFT = _random.integers(0, 2**63, _PLACES, np.uint64)
+_FACTOR = _random.integers(1, 2**63, BANDS * ROWS + PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFT = _random.integers(0, 2**63, BANDS * ROWS + PLACES, np.uint64)
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -50,52 +51,68 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(hashes)
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(packed low bits of the minima, one bucket key per band)."""
-    lowest = np.full(_PLACES, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 2048):
-        values = np.multiply.outer(_FACTOR, shingles[i : i + 2048]) + _SHIFT[:, None]
-        np.minimum(lowest, values.min(axis=1), out=lowest)
-    spread = mixed(lowest)
-    bits = np.zeros(_WORDS * (64 // BITS), np.uint64)
-    bits[:_PLACES] = spread & np.uint64((1 << BITS) - 1)
-    packed = (bits.reshape(_WORDS, -1) << np.arange(0, 64, BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+def _minima(shingles: np.ndarray, places: slice) -> np.ndarray:
+    factor, shift = _FACTOR[places], _SHIFT[places, None]
+    lowest = np.full(len(factor), np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, len(shingles), 512):
+        np.minimum(lowest, (np.multiply.outer(factor, shingles[i : i + 512]) + shift).min(axis=1), out=lowest)
+    return mixed(lowest)
+
+
+def band_keys(shingles: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in spread.reshape(BANDS, ROWS).T:
+    for column in _minima(shingles, slice(0, BANDS * ROWS)).reshape(BANDS, ROWS).T:
         keys = mixed(keys ^ column)
-    return packed.view(np.int64), keys.view(np.int64)
+    return keys.view(np.int64)
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The lowest bits of ``PLACES`` minima, packed into 64-bit integers."""
+    return np.packbits(_minima(shingles, slice(BANDS * ROWS, None)).astype(np.uint8) & 1).view(np.int64)
 
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, same, packed, keys = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, size)
-                counts.append(len(shingles))
-                places = np.arange(len(shingles), dtype=np.uint64)
-                same.append(int(mixed(shingles + mixed(places)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
-                bits, bands = signature(shingles) if len(shingles) else (None, None)
-                packed.append(bits)
-                keys.append(bands)
+            sets = [shingle_set(text, size) for text in batch.column("text").to_pylist()]
+            places = [mixed(np.arange(len(s), dtype=np.uint64)) for s in sets]
+            same = [int(mixed(s + p).sum(dtype=np.uint64).view(np.int64)) for s, p in zip(sets, places)]
+            bands = [band_keys(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(same, pa.int64()),
-                 pa.array(packed, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set", "bits", "bands"],
-            )
+                [batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "set", "bands"],
+            )
+
+    return run
+
+
+def _signatures(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [signature(shingle_set(text, size)) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits, pa.list_(pa.int64()))], ["id", "bits"])
 
     return run
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """Places in which two packed signatures agree."""
+def _equal_bits(a: Column, b: Column) -> Column:
+    return PLACES - sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PLACES // 64))
 
-    def differing(x: Column) -> Column:
-        for step in (1, 2):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
 
-    return _PLACES - sum(differing(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(_WORDS))
+def _own_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
+                found = shingle_set(text, size)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc)), pa.array(found.view(np.int64))], ["id", "shingle"])
+
+    return run
+
+
+def _reachable(size: Column, common: Column, other: Column, percent: int) -> Column:
+    """Whether a set of ``size``, of which others can share at most ``common``, can be similar
+    enough to one with at least ``other`` members."""
+    return 100 * common >= percent * (size + F.greatest(other, common) - common)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -131,40 +148,64 @@ def near_duplicates(
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = materialize(
-        texts.mapInArrow(_sketches(shingle_words), "id long, n_shingles long, set long, bits array<long>, bands array<long>"), "sketches"
+        texts.mapInArrow(_sketches(shingle_words), "id long, n_shingles long, set long, bands array<long>"), "sketches"
     )
     linkable = sketches.filter((F.col("n_shingles") > 0) & (F.col("id") != _NO_ID))
     firsts = materialize(linkable.groupBy("set", "n_shingles").agg(F.min("id").alias("first")), "equal-sets")
     single = linkable.join(firsts.withColumn("id", F.col("first")), ["id", "set", "n_shingles"], "left_semi")
     banded = single.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = materialize(banded.join(shared.select("bucket", "low"), "bucket"), "buckets")
-    bits = single.select("id", "bits")
-
+    members = materialize(banded.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
+    candidates = materialize(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
     copies = linkable.join(firsts, ["set", "n_shingles"]).select("id", "first").filter("id <> first")
-    stars = members.filter("low < id").groupBy(F.col("id").alias("a")).agg(F.min("low").alias("b"))
-    links = materialize(_confirmed(stars, texts, shingle_words, percent), "links")
+
+    own = (
+        candidates.mapInArrow(_own_shingles(shingle_words), "id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+        .filter("id = last")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("own"))
+    )
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    bounded = single.select("id", "n_shingles").join(own, "id", "left").select("id", "n_shingles", common.alias("common"))
+    able = members.join(bounded.filter(_reachable(F.col("n_shingles"), F.col("common"), F.lit(0), percent)), "id")
+    able = materialize(able, "able")
+    best = F.struct(-F.col("common") / F.col("n_shingles"), "id")
+    centres = able.groupBy("bucket").agg(F.min(best).alias("centre"))
+    stars = able.join(centres, "bucket").groupBy("id").agg(F.min("centre")["id"].alias("b")).filter("id <> b")
+    links = materialize(_confirmed(stars.withColumnRenamed("id", "a"), candidates, shingle_words, percent), "links")
     groups = connected_components(links)
 
-    grouped = materialize(
-        members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "bucket-groups"
+    grouped = able.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = materialize(grouped, "bucket-groups")
+    sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("smallest"))
+    split = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.min("smallest").alias("smallest"),
+        F.count(F.lit(1)).alias("groups"),
+    )
+    bits = candidates.mapInArrow(_signatures(shingle_words), "id long, bits array<long>")
+    split = grouped.join(split.filter("groups > 1").drop("groups"), "bucket").join(bits.dropDuplicates(["id"]), "id")
+    # The smallest set in the bucket is the easiest partner.
+    split = materialize(split.filter(_reachable(F.col("n_shingles"), F.col("common"), F.col("smallest"), percent)), "open-buckets")
+    outside = split.filter("component <> main").select(
+        "bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "bits", "n_shingles", "common")]
     )
-    sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    split = grouped.join(split.filter("groups > 1").drop("groups"), "bucket").join(bits, "id")
-    split = materialize(split, "open-buckets")
-    outside = split.filter("component <> main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "bits")])
-    enough = F.lit(_PLACES * (2**-BITS + (1 - 2**-BITS) * (percent / 100 - _SLACK)))
+    enough = PLACES * (1 + percent / 100 - _SLACK) / 2  # half of the differing places agree by chance
+    most = F.least("common", "common_a")
     pairs = (
         outside.join(split, "bucket")
         .filter((F.col("component") == F.col("main")) | (F.col("component") < F.col("component_a")))
-        .filter((F.col("component") != F.col("component_a")) & (_agreeing(F.col("bits_a"), F.col("bits")) >= enough))
+        .filter(F.col("component") != F.col("component_a"))
+        .filter(100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_a") - most))
+        .filter(_equal_bits(F.col("bits_a"), F.col("bits")) >= enough)
         .select(F.greatest("id", "id_a").alias("a"), F.least("id", "id_a").alias("b"))
         .distinct()
     )
     pairs = materialize(pairs, "open-pairs")
     if not pairs.isEmpty():
-        links = links.unionByName(_confirmed(pairs, texts, shingle_words, percent))
+        links = links.unionByName(_confirmed(pairs, candidates, shingle_words, percent))
     groups = materialize(connected_components(links.union(copies)), "groups")
     component = F.coalesce("component", "id")
     return sketches.join(groups, "id", "left").select(

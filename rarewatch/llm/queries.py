@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.llm import language_id
+from rarewatch.llm.context_mixing import score_texts
 from rarewatch.llm.decontamination import find_benchmark_passages
+from rarewatch.llm.embedding_dedup import near_duplicate_vectors
 from rarewatch.llm.line_dedup import drop_shared_lines
+from rarewatch.llm.main_text import extract_main_text
 from rarewatch.llm.minhash_dedup import near_duplicates
 from rarewatch.llm.mixing import mix_sources
+from rarewatch.llm.personal_data import KINDS, find_personal_data
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +65,37 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that have at least 85 % of their three-word shingles in common."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document, and what else the search found."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("personal_data", lambda s: s["kind"].isin(*KINDS[:4]))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a model trained on nine in ten of them."""
+    scored = score_texts(_table(spark, folder, "documents"), ~_held_out(10))
+    return scored.withColumn("held_out", _held_out(10))
