@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ _CHUNK = (
 )
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Small non-negative integers, compressed with their bytes in order of weight."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unsqueezed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4")[:, 0]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents in chunks, their words as places in the chunk's list of distinct words."""
     number, docs, size = TaskContext.get().partitionId() << 32, [], 0
@@ -45,9 +57,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed() -> pa.RecordBatch:
         ids, n_bytes, train, tokens = zip(*docs)
         lengths = np.array([len(t) for t in tokens])
-        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        words, places, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # frequent words get small numbers, which compress well
+        words, places = words[order], np.argsort(order)[places]
         n_train = np.bincount(places[np.repeat(np.array(train), lengths)], minlength=len(words))
-        row = [number, ids, n_bytes, train, lengths, words.tobytes(), places.astype(np.uint32).tobytes(), n_train.astype(np.int64).tobytes()]
+        row = [number, ids, n_bytes, train, lengths, words.tobytes(), _squeezed(places), n_train.astype(np.int64).tobytes()]
         types = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int64(), pa.bool_(), pa.int64())), pa.binary(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], [c.split()[0] for c in _CHUNK.split(", ")])
 
@@ -89,12 +103,12 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = np.zeros((len(_BACK), _CLASSES * 256), np.int64)
     for batch in batches:
         for words, places, lengths, train in zip(*(batch.column(c).to_pylist() for c in ("words", "places", "n_tokens", "train"))):
-            tokens, lengths = np.frombuffer(words, np.uint64)[np.frombuffer(places, np.uint32)], np.array(lengths)
+            tokens, lengths = np.frombuffer(words, np.uint64)[_unsqueezed(places)], np.array(lengths)
             learn = np.repeat(np.array(train), lengths)
             top = (tokens >> np.uint64(56)).astype(np.int64)
             for total, context in zip(counts, _contexts(tokens, np.cumsum(lengths) - lengths, lengths)):
                 total += np.bincount((context * 256 + top)[learn], minlength=counts.shape[1])
-    parts = [p.tobytes() for p in counts.reshape(_PARTS, -1)]
+    parts = [_squeezed(p) for p in counts.reshape(_PARTS, -1)]  # a task has far fewer than 2**32 words
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())], ["part", "counts"])
 
 
@@ -102,7 +116,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+            sums[part] = sums.get(part, 0) + _unsqueezed(counts).astype(np.int64)
     arrays = [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())]
     yield pa.RecordBatch.from_arrays(arrays, ["part", "counts"])
 
@@ -169,13 +183,13 @@ class Mixer:
 
 def _score(model, n_train: int, n_distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(*model.value)
+        mixer = model.value
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, n_bytes, lengths, words, places, found = (
                     batch.column(c)[row].as_py() for c in ("ids", "n_bytes", "n_tokens", "words", "places", "found")
                 )
-                words, places = np.frombuffer(words, np.uint64), np.frombuffer(places, np.uint32)
+                words, places = np.frombuffer(words, np.uint64), _unsqueezed(places)
                 count = np.zeros(len(words))
                 count[[f["place"] for f in found or ()]] = [f["n"] for f in found or ()]
                 code = (words >> np.uint64(48)).astype(np.int64)
@@ -221,7 +235,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     )
     parts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in tables.toLocalIterator()}
     contexts = np.concatenate([parts[i] for i in range(_PARTS)]) if parts else np.zeros(len(_BACK) * _CLASSES * 256)
-    model = spark.sparkContext.broadcast((weights, contexts))
+    model = spark.sparkContext.broadcast(Mixer(weights, contexts))
 
     answers = asked.select("chunk", "place", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("found"))
     scored = chunks.drop("train", "n_train").join(answers, "chunk", "left")
