@@ -178,11 +178,14 @@ def drop_shared_lines(
     total = docs.select(F.sum(F.length(text_col))).first()[0] or 0
     heavy_rows = max(total / min_chars * _HEAVY_SHARE, 1)  # no text has more lines of min_chars
     n_keys = counted.count()
-    heavy = LineIndex.pack(counted.filter(F.col("n") > heavy_rows).toPandas())
+    frequent = counted.filter(F.col("n") > heavy_rows).toPandas().drop_duplicates("hi")
+    heavy = LineIndex.pack(frequent)
     n_shards = max(8 * num_slices(spark), -(-n_keys // _KEYS_PER_SHARD))
     shard = F.pmod("hi", F.lit(n_shards)).cast("int").alias("shard")
     index = counted.filter(F.col("n") <= heavy_rows).select(shard, "*").groupBy("shard").applyInPandas(_build_shard, _INDEX)
-    routed = index.unionByName(lines.select(shard, "doc", "row", "pos", "hi", "lo"), allowMissingColumns=True)
+    # Every task can tell frequent lines, so these are spread evenly.
+    spread = F.when(F.col("hi").isin(frequent["hi"].tolist()), F.pmod("row", F.lit(n_shards)).cast("int")).otherwise(shard)
+    routed = index.unionByName(lines.select(spread.alias("shard"), "doc", "row", "pos", "hi", "lo"), allowMissingColumns=True)
     dropped = (
         routed.repartition(num_slices(spark), "shard")
         .sortWithinPartitions("shard", F.col("slots").isNull())
