@@ -157,27 +157,28 @@ class Mixer:
         """Natural logarithm of the probability of the first eight bits of each word in turn."""
         top = (words >> np.uint64(56)).astype(np.int64)
         contexts = _contexts(words, np.zeros(1, np.int64), np.array([len(words)]))
-        weights = np.tile(np.array([1.0, 0.7, 0.5, 0.4]), (16, 1))
-        seen, hits = np.full(8 * 33, 400.0), np.tile(400 * _squash(np.arange(-16, 17) / 2), 8)
+        weights = np.repeat(np.array([1.0, 0.7, 0.5, 0.4], np.float32), 16).reshape(4, 16)
+        centre = np.tile(np.arange(-16, 17) / 2, 8)
+        seen, hits = np.full(8 * 33, 400.0), 400 * _squash(centre)
         place, total = np.arange(8), 0.0
         for start in range(0, len(words), _BLOCK):
             block = slice(start, start + _BLOCK)
-            node = (top[block, None] + 256) >> (8 - place)
-            bit = (top[block, None] >> (7 - place)) & 1
-            given = [table[context[block, None], node] for table, context in zip(self.given, contexts)]
-            inputs = np.stack([self.alone[node], *given], axis=-1).astype(float)
-            gate = place * 2 + ((given[0] > 0) == (given[1] > 0))
-            mixed = np.clip((inputs * weights[gate]).sum(axis=-1), -12, 12)
-            p = _squash(mixed)
-            cell = place * 33 + np.rint(np.clip(mixed, -8, 8) * 2).astype(np.int64) + 16
-            refined = _squash(mixed + _stretch(hits[cell] / seen[cell]) - _stretch(_squash(np.rint(np.clip(mixed, -8, 8) * 2) / 2)))
-            final = (p + refined) / 2
-            total += np.log(np.where(bit == 1, final, 1 - final)).sum()
-            error = ((bit - p)[..., None] * inputs).reshape(-1, inputs.shape[-1])
-            for i in range(inputs.shape[-1]):
-                weights[:, i] += 0.002 * np.bincount(gate.ravel(), error[:, i], 16)
-            seen += np.bincount(cell.ravel(), minlength=len(seen))
-            hits += np.bincount(cell.ravel(), bit.ravel(), len(seen))
+            node = ((top[block, None] + 256) >> (8 - place)).ravel()
+            bit = ((top[block, None] >> (7 - place)) & 1).ravel()
+            inputs = [self.alone[node]]
+            inputs += [table.take(np.repeat(context[block] * 256, 8) + node) for table, context in zip(self.given, contexts)]
+            gate = np.resize(place * 2, len(node)) + ((inputs[1] > 0) == (inputs[2] > 0))
+            mixed = sum(x * w.take(gate) for x, w in zip(inputs, weights)).clip(-12, 12)
+            cell = np.resize(place * 33 + 16, len(node)) + np.rint(mixed * 2).clip(-16, 16).astype(np.int64)
+            refined = mixed + ((_stretch(hits / seen) - centre) / 2).astype(np.float32).take(cell)
+            sign = (2 * bit - 1).astype(np.float32)
+            right = _squash(sign * refined)  # the probability of the bit that comes
+            total += np.log(right.reshape(-1, 8).prod(axis=1, dtype=float)).sum()
+            error = np.float32(0.002) * sign * (1 - right)
+            for x, w in zip(inputs, weights):
+                w += np.bincount(gate, error * x, 16).astype(np.float32)
+            seen += np.bincount(cell, minlength=len(seen))
+            hits += np.bincount(cell, bit, len(seen))
         return total
 
 
