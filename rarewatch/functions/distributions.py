@@ -3,42 +3,40 @@ statistics that need them (tests, intervals, Q-Q plots).
 
 These run inside Arrow-batched pandas UDFs on small aggregated tables (one row
 per model or per column), never per transaction. The incomplete beta function
-uses the classic continued fraction evaluated by the modified Lentz method.
+is the share of the beta density below a point, by numerical integration.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_TERMS = 1_000_000
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_TERMS):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
+import numpy as np
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
+
+
+def _log_density(a: float, b: float, u):
+    """Logarithm of the beta density over the log odds u, up to a constant."""
+    return -a * np.logaddexp(0, -u) - b * np.logaddexp(0, u)
+
+
+def _mass(a: float, b: float, start: float, stop: float, peak: float) -> float:
+    """Integral of the density, relative to its peak, from ``start`` away from the mode. Each step is
+    as long as the density's local scale, so that it falls by a constant factor and the sum soon ends."""
+    total, way = 0.0, math.copysign(1.0, stop - start)
+    while start != stop:
+        t = 1 / (1 + math.exp(-start)) if start > -700 else 0.0
+        step = 1 / (abs(a - (a + b) * t) + math.sqrt((a + b) * t * (1 - t)))
+        end = start + way * step
+        if (stop - end) * way < 0:
+            end = stop
+        half = abs(end - start) / 2
+        part = half * float(_WEIGHTS @ np.exp(_log_density(a, b, (start + end) / 2 + half * _NODES) - peak))
+        total += part
+        if part <= 1e-17 * total:
             break
-    return h
+        start = end
+    return total
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -47,10 +45,14 @@ def betainc(a: float, b: float, x: float) -> float:
         return 0.0
     if x >= 1.0:
         return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+    at, mode = math.log(x) - math.log1p(-x), math.log(a / b)
+    peak = float(_log_density(a, b, mode))
+    ends = {-1: -math.inf, 1: math.inf}
+    near = -1 if at <= mode else 1  # the side of x without the mode
+    tail = _mass(a, b, at, ends[near], peak)
+    rest = _mass(a, b, mode, ends[-near], peak) + _mass(a, b, mode, at, peak)
+    below = tail if near < 0 else rest
+    return below / (tail + rest)
 
 
 def beta_quantile(p: float, a: float, b: float) -> float:

@@ -98,7 +98,8 @@ def confusion_statistics(
     """Accuracy with its exact interval and test against the no-information rate,
     kappa, McNemar's test and the usual rates, per group."""
     c = confusion_counts(scored, threshold, group_cols)
-    tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
+    # As doubles: products of counts pass the range of integers at a few billion rows.
+    tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
     acc = safe_ratio(tp + tn, n)
     pe = safe_ratio((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn), n * n)

@@ -191,11 +191,13 @@ def correlation_matrix(clean: DataFrame, cols: Sequence[str] = PREDICTORS) -> Da
     cols = list(cols)
     vec = VectorAssembler(inputCols=cols, outputCol="_x").transform(clean.select(*cols))
     m = Correlation.corr(vec, "_x", "pearson").first()[0].toArray()
+    # Spark correlates every column with itself as 1, a constant one too.
+    spread = clean.select(*[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             r = float(m[i, j])
-            rows.append((a, b, None if np.isnan(r) else r))
+            rows.append((a, b, r if spread[a] and spread[b] and not np.isnan(r) else None))
     return spark.createDataFrame(rows, "var_x string, var_y string, r double")
 
 

@@ -33,7 +33,7 @@ def holdout_fitness(train: DataFrame, test: DataFrame, x1: float, x2: float, x3:
     """(mtry, trees, min_n, threshold, fitness) of one forest setting on the holdout."""
     mtry, trees, min_n = round_half_away(x1), round_half_away(x2), round_half_away(x3)
     model = models.fit_workflow(
-        train, "random_forest", {"mtry": mtry, "trees": trees, "min_n": min_n}, seed=seed
+        train, "random_forest", {"mtry": mtry, "trees": trees, "min_n": min_n}, seed=seed, keep_all=True
     )
     scored = models.probability_of_fraud(model, test).withColumn("model_name", F.lit("m"))
     best = metrics.precision_at_recall(scored, target).first()

@@ -150,10 +150,12 @@ def kept_predictors(train: DataFrame, cols: Sequence[str] = PREDICTORS) -> list[
 
 
 def fit_workflow(
-    train: DataFrame, algorithm: str, params: dict | None = None, seed: int = 1, cols: Sequence[str] = PREDICTORS
+    train: DataFrame, algorithm: str, params: dict | None = None, seed: int = 1, cols: Sequence[str] = PREDICTORS,
+    keep_all: bool = False,
 ) -> PipelineModel:
-    """Fit recipe and model together on training rows of the clean table."""
-    kept = kept_predictors(train, cols)
+    """Fit recipe and model together on training rows of the clean table; near-constant
+    predictors are left out unless ``keep_all``."""
+    kept = list(cols) if keep_all else kept_predictors(train, cols)
     n_train = train.count()
     stages = recipe_stages(kept) + model_stages(algorithm, params, len(kept), n_train, seed)
     return Pipeline(stages=stages).fit(with_label(train))

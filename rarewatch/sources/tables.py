@@ -41,7 +41,7 @@ def read_search_space(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a headed CSV file, with a declared schema when one is given."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -52,7 +52,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     Doubles are written with Spark's shortest round-trip representation, so
     reading them back gives the same values.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
