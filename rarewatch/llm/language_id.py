@@ -38,10 +38,17 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary per language found in ``labelled``, the most frequent language first; rows
     without text, letters or label are left out. The sample is fixed by a hash of the text, so reruns and repartitioned tables give the same dictionaries."""
+    usable = labelled.filter(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")
+    )
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    # About twice the documents needed, so that a frequent language isn't sorted as a whole.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 2 * docs_per_language / n))])
     order = Window.partitionBy("lang").orderBy("key")
     texts = (
-        labelled.filter(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
-        .select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+        usable.filter(F.pmod("key", F.lit(1 << 32)) < F.element_at(share, F.col("lang")) * (1 << 32))
         .withColumn("n", F.row_number().over(order))
         .filter(F.col("n") <= docs_per_language)
         .select("lang", "key", F.substring("text", 1, excerpt_bytes).cast("binary").alias("text"))
@@ -49,7 +56,6 @@ def fit_dictionaries(
     parts: dict[str, list[bytes]] = {}
     for row in texts.orderBy("lang", "key").toLocalIterator():
         parts.setdefault(row["lang"], []).append(_plain(bytes(row["text"])))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang_col).alias("lang")).count().collect()}
     return {lang: b" ".join(parts[lang]) for lang in sorted(parts, key=lambda x: (-counts[x], x))}
 
 
