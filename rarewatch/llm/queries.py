@@ -82,6 +82,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document, and what else the search found."""
     found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.col("personal_data.kind")
     base = F.filter("personal_data", lambda s: s["kind"].isin(*KINDS[:4]))
 
     def listed(spans: Column) -> Column:
@@ -89,7 +90,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("personal_data", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
+        *[(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )

@@ -2,6 +2,9 @@ import os
 import random
 import re
 
+from brute_force import sha
+
+from rarewatch.llm import queries
 from rarewatch.llm.personal_data import find_personal_data
 
 PATTERNS = {
@@ -56,3 +59,14 @@ def test_added_kinds(spark):
     text = "See https://example.com/a?b=1, IBAN: DE89370400440532013000. Account 123"  # made up for the test
     found = find_personal_data(spark.createDataFrame([(text, 1)], "text string, personal_data int")).first().personal_data
     assert [(s.kind, text[s.start : s.end]) for s in found] == [("address", "https://example.com/a?b=1"), ("account", "DE89370400440532013000")]
+
+
+def test_report(spark, sf001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
+    found = queries.document_personal_data(spark, sf001).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        base = by_patterns(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, _, _ in base) for kind in PATTERNS]
+        assert r.base_sha256 == sha(",".join(f"{k}:{a}:{b}" for k, a, b in base))
+        assert set(f"{k}:{a}:{b}" for k, a, b in base) <= set(r.spans.split(","))
