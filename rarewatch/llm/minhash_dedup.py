@@ -189,8 +189,9 @@ def near_duplicates(
     split = grouped.join(split.filter("groups > 1").drop("groups"), "bucket").join(bits.dropDuplicates(["id"]), "id")
     # The smallest set in the bucket is the easiest partner.
     split = materialize(split.filter(_reachable(F.col("n_shingles"), F.col("common"), F.col("smallest"), percent)), "open-buckets")
+    split = split.join(split.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
     outside = split.filter("component <> main").select(
-        "bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "bits", "n_shingles", "common")]
+        "bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "bits", "n_shingles", "common", "buckets")]
     )
     enough = PLACES * (1 + percent / 100 - _SLACK) / 2  # half of the differing places agree by chance
     most = F.least("common", "common_a")
@@ -200,6 +201,7 @@ def near_duplicates(
         .filter(F.col("component") != F.col("component_a"))
         .filter(100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_a") - most))
         .filter(_equal_bits(F.col("bits_a"), F.col("bits")) >= enough)
+        .filter(F.array_min(F.array_intersect("buckets", "buckets_a")) == F.col("bucket"))  # once, however many buckets they share
         .select(F.greatest("id", "id_a").alias("a"), F.least("id", "id_a").alias("b"))
         .distinct()
     )
