@@ -12,8 +12,10 @@ range meets [s - d_k, s + d_k], where d_k is its current k-th distance:
    and the two candidate lists are merged.
 
 The result is exact. Work per query is its home block plus the blocks its
-k-th distance spans; with ``exact=False`` only step 1 runs, widened to the
-adjacent blocks, as a bounded approximate search.
+k-th distance spans. With ``exact=False`` step 2 goes only as far as
+``APPROXIMATE_REACH`` times that distance: a neighbour that is missed is at
+least that share as far away as the one found in its place, however many
+blocks there are.
 
 Distances are computed per (block, query chunk) in an Arrow-batched
 ``applyInPandas``: matrix products give candidate distances, and candidates
@@ -37,6 +39,8 @@ from rarewatch.config import checkpoint_root
 
 # Most blocks the driver keeps bounds for; blocks grow instead beyond it.
 MAX_BLOCKS = 100_000
+# How far an approximate search looks, as a share of the distance already reached.
+APPROXIMATE_REACH = 0.75
 # Queries handled against one copy of a block.
 MAX_QUERIES_PER_CHUNK = 20_000
 
@@ -118,36 +122,29 @@ def _block_ranges(spark, n_blocks: int, refs: DataFrame):
 
 def _blocks_for(lo: np.ndarray, hi: np.ndarray, margin: float):
     """pandas UDF: ids of the blocks whose range meets [s - r, s + r]."""
-    present = np.nonzero(np.isfinite(lo))[0]
-    plo, phi = lo[present], hi[present]
+    present = np.nonzero(np.isfinite(lo))[0].astype("int32")
+    plo, phi = lo[present], hi[present]  # both ascend: blocks follow the projection
 
     @F.pandas_udf("array<int>")
     def blocks(s: pd.Series, r: pd.Series) -> pd.Series:
-        out = []
-        for sv, rv in zip(s.to_numpy(), r.to_numpy()):
-            if not np.isfinite(rv):
-                out.append(present.astype("int32").tolist())
-                continue
-            reach = rv + margin * (1.0 + abs(sv))
-            m = (plo <= sv + reach) & (phi >= sv - reach)
-            out.append(present[m].astype("int32").tolist())
-        return pd.Series(out)
+        reach = r + margin * (1.0 + s.abs())
+        first = np.searchsorted(phi, (s - reach).to_numpy(), side="left")
+        end = np.searchsorted(plo, (s + reach).to_numpy(), side="right")
+        return pd.Series([present[a:b].tolist() for a, b in zip(first, end)])
 
     return blocks
 
 
-def _home_blocks(lo: np.ndarray, hi: np.ndarray, widen: int):
-    present = np.nonzero(np.isfinite(lo))[0]
+def _home_block(lo: np.ndarray):
+    present = np.nonzero(np.isfinite(lo))[0].astype("int32")
     plo = lo[present]
 
-    @F.pandas_udf("array<int>")
-    def blocks(s: pd.Series) -> pd.Series:
+    @F.pandas_udf("int")
+    def block(s: pd.Series) -> pd.Series:
         pos = np.clip(np.searchsorted(plo, s.to_numpy(), side="right") - 1, 0, len(present) - 1)
-        return pd.Series(
-            [present[max(0, p - widen) : p + widen + 1].astype("int32").tolist() for p in pos]
-        )
+        return pd.Series(present[pos])
 
-    return blocks
+    return block
 
 
 def _search(queries: DataFrame, refs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -208,7 +205,6 @@ def knn(
     n_blocks = max(1, min(MAX_BLOCKS, math.ceil(n_refs / block_rows)))
     # With one block the home block holds every reference: the first pass is exact.
     w = _direction(refs, dim) if n_blocks > 1 else np.eye(dim)[0]
-    exact = exact and n_blocks > 1
     R = (
         _project(refs, w)
         .repartitionByRange(n_blocks, "_s", "id")
@@ -217,19 +213,18 @@ def knn(
     )
     lo, hi = _block_ranges(spark, n_blocks, R)
     Q = _project(queries, w).checkpoint()
-    widen = 1 if not exact and n_blocks > 1 else 0
-    first = _search(Q.withColumn("_blk", F.explode(_home_blocks(lo, hi, widen)("_s"))), R, k, exclude_self)
+    home = _home_block(lo)("_s")
+    first = _search(Q.withColumn("_blk", home), R, k, exclude_self)
     first = _best(first, k).checkpoint()
-    if exact:
+    if n_blocks > 1:
         # Queries with fewer than k candidates search everything (infinite radius).
         reach = first.groupBy("qid").agg(F.max("d2").alias("_d2"), F.count(F.lit(1)).alias("_n"))
         k_eff = min(k, n_refs - (1 if exclude_self else 0))
-        radius = F.when(F.col("_n") >= k_eff, F.sqrt("_d2")).otherwise(F.lit(float("inf")))
+        radius = F.when(F.col("_n") >= k_eff, F.sqrt("_d2") * (1.0 if exact else APPROXIMATE_REACH)).otherwise(F.lit(float("inf")))
         q2 = Q.join(reach.select(F.col("qid").alias("id"), radius.alias("_r")), "id", "left").fillna(
             float("inf"), ["_r"]
         )
-        home = _home_blocks(lo, hi, 0)("_s")
-        reached = F.array_except(_blocks_for(lo, hi, 1e-9)("_s", "_r"), home)
+        reached = F.array_remove(_blocks_for(lo, hi, 1e-9)("_s", "_r"), home)
         second = _search(q2.withColumn("_blk", F.explode(reached)), R, k, exclude_self)
         first = _best(first.drop("rank").unionByName(second), k)
     return first.select(

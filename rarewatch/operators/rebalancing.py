@@ -3,9 +3,9 @@ Tomek-link removal.
 
 Samplers change training rows only. Every random choice is a portable hash of
 (row id, draw number, seed), so results repeat for a seed regardless of
-partitioning, and synthetic rows are generated where their parent lives:
-parents get integer quotas, ``explode(sequence)`` makes their draws, and
-joins fetch parent and neighbour values. Nothing is collected per class.
+partitioning. Parents get integer quotas and meet their k neighbours before
+``explode(sequence)`` makes the draws, so joins see parents, not draws, and a
+parent with a large quota is shared by many tasks.
 
 Synthetic rows get negative ids, -(parent position * stride + draw), so they
 can join neighbour searches alongside real rows.
@@ -18,12 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarewatch.config import materialize
 from rarewatch.functions.columns import portable_hash
 from rarewatch.operators.neighbors import as_points, knn
 from rarewatch.operators.ordering import rank_within, running_totals
 from rarewatch.sources.schemas import PREDICTORS
 
 SYNTH_COLUMNS = ["parent_id", "neighbor_id", "u"]
+# Draws of one parent that one task makes in a row; larger quotas are spread over tasks.
+DRAWS_PER_RANGE = 10_000
 
 
 def _draw(parts: Sequence[Column], tag: str) -> Column:
@@ -47,9 +50,12 @@ def synthetic_count(n0: int, n1: int, over_ratio: float = 0.5) -> int:
     return max(0, int(over_ratio * n0) - n1)
 
 
-def minority_neighbors(train: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
+def minority_neighbors(train: DataFrame, cols: Sequence[str], k: int, seeds: DataFrame | None = None) -> DataFrame:
+    """The k nearest class-1 rows of each class-1 row, or of those in ``seeds`` (txn_id)."""
     minority = as_points(train.filter(F.col("class") == 1), cols)
-    return knn(minority, minority, k)
+    if seeds is None:
+        return knn(minority, minority, k)
+    return knn(minority.join(seeds.select(F.col("txn_id").alias("id")), "id", "left_semi"), minority, k)
 
 
 def majority_share(train: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
@@ -69,29 +75,34 @@ def _interpolate(
     stride: int,
 ) -> DataFrame:
     """Synthetic rows from parents with integer quotas (txn_id, _pos, quota)."""
-    draws = parents.filter(F.col("quota") > 0).select(
-        F.col("txn_id").alias("parent_id"), "_pos", F.explode(F.sequence(F.lit(1), F.col("quota"))).alias("_g")
+    values = train.filter(F.col("class") == 1).select("txn_id", F.struct(*cols).alias("x"))
+    near = (
+        neighbors.select("qid", "rank", F.col("nid").alias("txn_id"))
+        .join(values, "txn_id")
+        .groupBy(F.col("qid").alias("parent_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "txn_id", "x"))).alias("_near"))
     )
-    avail = neighbors.groupBy("qid").agg(F.max("rank").alias("_kk"))
-    draws = draws.join(avail.withColumnRenamed("qid", "parent_id"), "parent_id")
-    pick = (F.pmod(portable_hash(F.concat_ws(":", "parent_id", "_g"), f"nbr:{seed}"), F.col("_kk")) + 1).cast("int")
+    quota = F.col("quota").cast("long")
+    step = F.lit(DRAWS_PER_RANGE).cast("long")
+    ranges = (
+        parents.filter(quota > 0)
+        .join(values, "txn_id")
+        .select(F.col("txn_id").alias("parent_id"), "_pos", "quota", F.col("x").alias("_p"))
+        .join(near, "parent_id")
+        .withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), quota, step)))
+        .repartition("parent_id", "_from")
+    )
+    draws = ranges.withColumn("_g", F.explode(F.sequence("_from", F.least(F.col("_from") + step - 1, quota))))
+    pick = F.pmod(portable_hash(F.concat_ws(":", "parent_id", "_g"), f"nbr:{seed}"), F.size("_near")) + 1
     draws = draws.withColumns(
-        {"rank": pick, "u": _draw([F.col("parent_id"), F.col("_g")], f"u:{seed}")}
+        {"_n": F.element_at("_near", pick.cast("int")), "u": _draw([F.col("parent_id"), F.col("_g")], f"u:{seed}")}
     )
-    nbr = neighbors.select(F.col("qid").alias("parent_id"), "rank", F.col("nid").alias("neighbor_id"))
-    draws = draws.join(nbr, ["parent_id", "rank"])
-    values = train.filter(F.col("class") == 1).select("txn_id", *cols)
-    p = values.select(F.col("txn_id").alias("parent_id"), *[F.col(c).alias(f"_p_{c}") for c in cols])
-    n = values.select(F.col("txn_id").alias("neighbor_id"), *[F.col(c).alias(f"_n_{c}") for c in cols])
-    joined = draws.join(p, "parent_id").join(n, "neighbor_id")
-    out = [
-        (F.col(f"_p_{c}") + F.col("u") * (F.col(f"_n_{c}") - F.col(f"_p_{c}"))).alias(c) for c in cols
-    ]
-    return joined.select(
+    parent, neighbor = F.col("_p"), F.col("_n")["x"]
+    return draws.select(
         "parent_id",
-        "neighbor_id",
+        F.col("_n")["txn_id"].alias("neighbor_id"),
         "u",
-        *out,
+        *[(parent[c] + F.col("u") * (neighbor[c] - parent[c])).alias(c) for c in cols],
         F.lit(1).alias("class"),
         (-(F.col("_pos") * stride + F.col("_g"))).cast("long").alias("synthetic_id"),
     )
@@ -107,7 +118,7 @@ def _even_quotas(parents: DataFrame, G: int, tag: str) -> tuple[DataFrame, int]:
         return ranked.withColumn("quota", F.lit(0)), 1
     base, extra = divmod(G, n)
     quota = F.lit(base) + F.when(F.col("_pos") <= extra, 1).otherwise(0)
-    return ranked.withColumn("quota", quota.cast("int")), base + 2
+    return ranked.withColumn("quota", quota.cast("long")), base + 2
 
 
 def _empty_synthetic(train: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -139,10 +150,10 @@ def borderline_smote(
     if G == 0:
         return _empty_synthetic(train, cols)
     m = majority_share(train, cols, k)
-    seeds = m.filter((F.col("m") * 2 >= k) & (F.col("m") < k)).select("txn_id")
-    if seeds.limit(1).count() == 0:
+    seeds = materialize(m.filter((F.col("m") * 2 >= k) & (F.col("m") < k)).select("txn_id"), "border-seeds")
+    if seeds.isEmpty():
         return _empty_synthetic(train, cols)
-    nn = minority_neighbors(train, cols, k)
+    nn = minority_neighbors(train, cols, k, seeds)
     parents, stride = _even_quotas(seeds, G, f"parent:{seed}")
     return _interpolate(train, parents, nn, cols, k, seed, stride)
 
@@ -157,7 +168,7 @@ def adasyn(
     G = synthetic_count(n0, n1, over_ratio)
     if G == 0:
         return _empty_synthetic(train, cols)
-    m = majority_share(train, cols, k).withColumn("_grp", F.lit(0))
+    m = materialize(majority_share(train, cols, k).withColumn("_grp", F.lit(0)), "majority-share")
     total = m.agg(F.sum("m")).first()[0] or 0
     if total == 0:
         return _empty_synthetic(train, cols)
@@ -165,7 +176,7 @@ def adasyn(
     big = "decimal(38,0)"
     upto = (F.col("cum_m").cast(big) * F.lit(G).cast(big) / F.lit(total).cast(big))
     before = ((F.col("cum_m") - F.col("m")).cast(big) * F.lit(G).cast(big) / F.lit(total).cast(big))
-    quotas = cum.select("txn_id", (F.floor(upto) - F.floor(before)).cast("int").alias("quota"))
+    quotas = cum.select("txn_id", (F.floor(upto) - F.floor(before)).cast("long").alias("quota"))
     ranked = rank_within(quotas.withColumn("_h", portable_hash("txn_id", f"parent:{seed}")), [], [F.col("_h"), F.col("txn_id")], "_pos")
     stride = G + 1
     nn = minority_neighbors(train, cols, k)
@@ -231,16 +242,16 @@ def tomek_removals(
     rows: DataFrame, cols: Sequence[str] = PREDICTORS, exact: bool = True, id_col: str = "txn_id"
 ) -> DataFrame:
     """Ids of the class-0 members of Tomek links: opposite-class pairs that are
-    each other's nearest row (ties to the smaller id)."""
-    pts = as_points(rows, cols, id_col)
-    nn = knn(pts, pts, 1, exact=exact).select("qid", "nid")
-    labels = rows.select(F.col(id_col).alias("qid"), F.col("class").alias("_c"))
-    a = nn.join(labels, "qid")
-    b = nn.select(F.col("qid").alias("nid"), F.col("nid").alias("_back"))
-    links = a.join(b, "nid").filter(F.col("_back") == F.col("qid"))
-    nlab = labels.select(F.col("qid").alias("nid"), F.col("_c").alias("_nc"))
-    links = links.join(nlab, "nid").filter(F.col("_c") != F.col("_nc"))
-    return links.filter(F.col("_c") == 0).select(F.col("qid").alias(id_col)).distinct()
+    each other's nearest row (ties to the smaller id).
+
+    Every link holds a class-1 row, so only those rows are searched for, and then
+    the class-0 rows found nearest to them."""
+    points = as_points(rows, cols, id_col)
+    nearest = knn(points.filter(F.col("label") == 1), points, 1, exact=exact)
+    nearest = materialize(nearest.filter(F.col("nlabel") == 0).select("qid", "nid"), "nearest")
+    partners = points.join(nearest.select(F.col("nid").alias("id")).distinct(), "id", "left_semi")
+    back = knn(partners, points, 1, exact=exact).select(F.col("nid").alias("qid"), F.col("qid").alias("nid"))
+    return nearest.join(back, ["qid", "nid"]).select(F.col("nid").alias(id_col)).distinct()
 
 
 def tomek_links(rows: DataFrame, cols: Sequence[str] = PREDICTORS, exact: bool = True) -> DataFrame:

@@ -1,6 +1,9 @@
 """Neighbour search and samplers on fourteen points on a line."""
 
-from pyspark.sql import functions as F
+import functools
+import random
+
+import numpy as np
 
 from rarewatch.operators import rebalancing
 from rarewatch.operators.neighbors import as_points, knn
@@ -57,8 +60,6 @@ def test_borderline_seeds_only_border_rows(spark):
 
 
 def test_exact_search_equals_brute_force(spark):
-    import random
-
     rng = random.Random(11)
     data = [(i, [rng.gauss(0, 1) for _ in range(4)], i % 2) for i in range(600)]
     df = spark.createDataFrame(data, "id long, x array<double>, label int")
@@ -66,3 +67,38 @@ def test_exact_search_equals_brute_force(spark):
     for qid, x, _ in data[::37]:
         d = sorted((sum((a - b) ** 2 for a, b in zip(x, y)), j) for j, y, _ in data if j != qid)
         assert [got[(qid, k)] for k in (1, 2, 3)] == [j for _, j in d[:3]]
+
+
+def _clusters(n):
+    """Rows around few centres, so that many nearest pairs hold both classes."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(n):
+        centre = rng.randrange(40)
+        rows.append((i, *[centre * (j + 1) % 7 + rng.gauss(0, 1) for j in range(4)], int(rng.random() < 0.2)))
+    return rows
+
+
+def test_tomek_removals_equal_brute_force_over_many_blocks(spark, monkeypatch):
+    data = _clusters(1600)
+    x = np.array([r[1:5] for r in data])
+    distance = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(distance, np.inf)
+    nearest = distance.argmin(axis=1)
+    expected = {i for i, j in enumerate(nearest) if nearest[j] == i and data[i][5] == 0 and data[j][5] == 1}
+    rows = spark.createDataFrame(data, "txn_id long, a double, b double, c double, d double, class int")
+    for exact, block_rows in ((True, 200), (False, 16)):
+        monkeypatch.setattr(rebalancing, "knn", functools.partial(knn, block_rows=block_rows))
+        found = {r["txn_id"] for r in rebalancing.tomek_removals(rows, ["a", "b", "c", "d"], exact=exact).collect()}
+        if exact:
+            assert found == expected
+        else:
+            assert len(found & expected) >= 0.9 * len(expected) and len(found) <= 1.1 * len(expected)
+
+
+def test_large_quotas_are_cut_into_ranges(spark, monkeypatch):
+    whole = rebalancing.borderline_smote(_rows(spark), ["x1"], k=3, over_ratio=4.0, seed=135).collect()
+    monkeypatch.setattr(rebalancing, "DRAWS_PER_RANGE", 4)
+    cut = rebalancing.borderline_smote(_rows(spark), ["x1"], k=3, over_ratio=4.0, seed=135).collect()
+    assert len(whole) == 26 and sorted(whole) == sorted(cut)
+    assert len({r["synthetic_id"] for r in cut}) == 26
