@@ -35,8 +35,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def state_path(spark: SparkSession, name: str) -> str:
-    """A stable folder under the checkpoint root for state that outlives one run."""
-    return f"{checkpoint_root(spark)}/rarewatch-state/{name}"
+    """A folder for state that outlives the session.
+
+    It lies under the configured ``spark.checkpoint.dir`` itself: the folder that Spark makes
+    below it for checkpoints has another name in every session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/rarewatch-state/{name}"
 
 
 def num_slices(spark: SparkSession) -> int:

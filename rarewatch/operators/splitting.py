@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import portable_hash
@@ -37,6 +37,24 @@ def stratified_split(clean: DataFrame, prop: float = 0.8, tag: str = "split:42")
     return ranked.join(sizes, "class").select("txn_id", "class", (F.col("_rank") <= cut).alias("is_train"))
 
 
+def training_rows(clean: DataFrame, prop: float = 0.8, tag: str = "split:42") -> Column:
+    """Whether a row with txn_id and class trains, by the rule of ``stratified_split``.
+
+    Only ids and hashes are ranked, to find the last training row of each class. Any table with
+    the two columns can then be split by comparison with it, without a join."""
+    frac = _fraction(prop)
+    keyed = clean.select("txn_id", "class", portable_hash("txn_id", tag).alias("_h"))
+    ranked = rank_within(keyed, ["class"], [F.col("_h"), F.col("txn_id")], "_rank")
+    cut = F.expr(f"(_n_class * {frac.numerator}) div {frac.denominator}")
+    last = ranked.join(F.broadcast(_class_sizes(clean)), "class").filter(F.col("_rank") == cut)
+    trains = F.lit(False)
+    for row in last.select("class", "_h", "txn_id").collect():
+        h = portable_hash("txn_id", tag)
+        before = (h < row["_h"]) | ((h == row["_h"]) & (F.col("txn_id") <= row["txn_id"]))
+        trains = trains | ((F.col("class") == row["class"]) & before)
+    return trains
+
+
 def stratified_kfold(train: DataFrame, v: int = 10, tag: str = "fold:42") -> DataFrame:
     """txn_id, class, fold: fold = ((rank - 1) mod v) + 1 within each class."""
     keyed = train.select("txn_id", "class", portable_hash("txn_id", tag).alias("_h"))
@@ -92,8 +110,7 @@ def fold_counts(folds: DataFrame) -> DataFrame:
 
 def holdout_split(df: DataFrame, prop: float = 0.75, tag: str = "split:10") -> DataFrame:
     """Adds is_train to every row of df by the same per-class hash-rank rule."""
-    split = stratified_split(df.select("txn_id", "class"), prop, tag).select("txn_id", "is_train")
-    return df.join(split, "txn_id")
+    return df.withColumn("is_train", training_rows(df, prop, tag))
 
 
 def hash_sql(id_expr: str, tag: str) -> str:

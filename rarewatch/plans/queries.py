@@ -7,10 +7,13 @@ They are thin compositions of the operators; the operators hold the logic.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import rarewatch
 from rarewatch.config import materialize, scratch_path, state_path
-from pyspark.sql import functions as F
 
 from rarewatch.operators import (
     cleaning,
@@ -27,16 +30,15 @@ from rarewatch.plans import genetic, ingest, jobs, models, selection, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
 from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
+from rarewatch.sources.versioned import stored_once
 from rarewatch.streaming import feeds
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table C, materialised under the checkpoint folder.
-
-    Downstream queries read C several times (ranges, then counts); pinning it
-    once cuts the lineage back to the raw feed, as a stored clean table would.
-    """
-    return materialize(cleaning.ingest_transactions(tables.read_card_txns(spark, data_dir)), "clean")
+    """The clean table C, stored once for each state of the feed: the first query that needs it
+    writes it, later ones read the columns they use. A changed feed gets a new table."""
+    root = state_path(spark, f"clean-{rarewatch.__version__}/{tables.table_state(spark, data_dir, 'card_txns')}")
+    return stored_once(spark, root, lambda: cleaning.ingest_transactions(tables.read_card_txns(spark, data_dir)))
 
 
 def scored_table(spark: SparkSession, data_dir: str, extra_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -192,10 +194,9 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows of the 80/20 split joined back to the clean table, materialised."""
+    """Training rows of the 80/20 split, with all columns of the clean table."""
     clean = clean_table(spark, data_dir)
-    split = splitting.stratified_split(clean, 0.8, "split:42").filter("is_train").select("txn_id")
-    return materialize(clean.join(split, "txn_id"), "train")
+    return clean.filter(splitting.training_rows(clean, 0.8, "split:42"))
 
 
 def folds_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,8 +300,7 @@ def prepared_split(spark: SparkSession, data_dir: str):
     """Fit the filter-and-scale recipe on training rows; return (recipe, prepared rows)
     with every clean row, training and test alike, materialised."""
     clean = clean_table(spark, data_dir)
-    split = materialize(splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"), "split")
-    rows = clean.join(split, "txn_id")
+    rows = clean.withColumn("is_train", splitting.training_rows(clean, 0.8, "split:42"))
     recipe = features.fit_recipe(rows.filter("is_train"))
     prepared = features.prepared_columns(recipe, rows, ["txn_id", "is_train", "class"])
     return recipe, materialize(prepared, "prepared")
@@ -350,8 +350,8 @@ def tomek_links_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """S with the 80/20 split flag of each transaction."""
-    split = splitting.stratified_split(clean_table(spark, data_dir), 0.8, "split:42").select("txn_id", "is_train")
-    return scored_table(spark, data_dir).join(split, "txn_id")
+    trains = splitting.training_rows(clean_table(spark, data_dir), 0.8, "split:42")
+    return scored_table(spark, data_dir).withColumn("is_train", trains)
 
 
 def threshold_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,23 +365,23 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models ---------------------------------------------------------------------------
 
 
-def registry_root(spark: SparkSession) -> str:
-    return state_path(spark, "model-registry")
+def registry_root(spark: SparkSession, data_dir: str) -> str:
+    """Where models of one data folder are kept, also for later sessions."""
+    return state_path(spark, f"model-registry/{hashlib.sha256(data_dir.encode()).hexdigest()[:32]}")
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(training rows, test rows) of the clean table under the 80/20 split."""
     clean = clean_table(spark, data_dir)
-    split = materialize(splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"), "split")
-    rows = clean.join(split, "txn_id")
-    return rows.filter("is_train").drop("is_train"), rows.filter(~F.col("is_train")).drop("is_train")
+    trains = splitting.training_rows(clean, 0.8, "split:42")
+    return clean.filter(trains), clean.filter(~trains)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, algorithm: str, params: dict | None = None) -> DataFrame:
     train, test = split_rows(spark, data_dir)
     model = models.fit_workflow(train, algorithm, params, seed=1)
     n_features = len(model.stages[0].getInputCols())
-    registry.save(spark, registry_root(spark), algorithm, model, n_features)
+    registry.save(spark, registry_root(spark, data_dir), algorithm, model, n_features)
     return models.probability_of_fraud(model, test).select("txn_id", "class", "p1", "prediction")
 
 
@@ -428,7 +428,7 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every clean row with the latest saved logistic_regression workflow,
     fitting and saving one first when the registry has none."""
-    root = registry_root(spark)
+    root = registry_root(spark, data_dir)
     if registry.latest(spark, root, "logistic_regression") is None:
         logistic_regression(spark, data_dir)
     model, version, threshold = registry.load(spark, root, "logistic_regression")

@@ -7,6 +7,7 @@ fails at read time instead of producing silently re-typed columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarewatch.sources.schemas import SCHEMAS
 
@@ -23,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A key of a table's folder and its files' names, sizes and times; it changes when the table does."""
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    row = files.distinct().agg(F.count(F.lit(1)).alias("n"), F.hex(F.bit_xor(F.xxhash64(*files.columns))).alias("key")).first()
+    return f"{row['n']}-{row['key']}"
+
+
 def read_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_txns")
 

@@ -10,6 +10,8 @@ batch a no-op.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,22 @@ def write_table(root: str, table: str, df: DataFrame, version: int) -> DataFrame
     return df.sparkSession.read.parquet(path)
 
 
+def stored_once(spark: SparkSession, root: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept under ``root``; ``build()`` makes it if there is none yet.
+
+    Its path is entered in ``<root>/_paths`` after the table is complete, so readers never see a
+    part of it, and sessions that build it at the same time don't write over each other."""
+    try:
+        path = spark.read.schema("path string").parquet(f"{root}/_paths").agg(F.min("path")).first()[0]
+    except AnalysisException:
+        path = None
+    if path is None:
+        path = f"{root}/{uuid.uuid4().hex}"
+        build().write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{root}/_paths")
+    return spark.read.parquet(path)
+
+
 def commit(spark: SparkSession, root: str, version: int) -> None:
     """Make every table written for ``version`` visible at once."""
     entry = spark.createDataFrame([(int(version), datetime.now(timezone.utc))], _LOG_SCHEMA)
