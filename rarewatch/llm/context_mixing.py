@@ -161,19 +161,22 @@ class Mixer:
         centre = np.tile(np.arange(-16, 17) / 2, 8)
         seen, hits = np.full(8 * 33, 400.0), 400 * _squash(centre)
         place, total = np.arange(8), 0.0
+        first_gate, middle_cell = np.tile(place * 2, _BLOCK), np.tile(place * 33 + 16, _BLOCK)
         for start in range(0, len(words), _BLOCK):
             block = slice(start, start + _BLOCK)
             node = ((top[block, None] + 256) >> (8 - place)).ravel()
             bit = ((top[block, None] >> (7 - place)) & 1).ravel()
-            inputs = [self.alone[node]]
+            inputs = [self.alone.take(node)]
             inputs += [table.take(np.repeat(context[block] * 256, 8) + node) for table, context in zip(self.given, contexts)]
-            gate = np.resize(place * 2, len(node)) + ((inputs[1] > 0) == (inputs[2] > 0))
+            gate = first_gate[: len(node)] + ((inputs[1] > 0) == (inputs[2] > 0))
             mixed = sum(x * w.take(gate) for x, w in zip(inputs, weights)).clip(-12, 12)
-            cell = np.resize(place * 33 + 16, len(node)) + np.rint(mixed * 2).clip(-16, 16).astype(np.int64)
+            cell = middle_cell[: len(node)] + np.rint(mixed * 2).clip(-16, 16).astype(np.int64)
             refined = mixed + ((_stretch(hits / seen) - centre) / 2).astype(np.float32).take(cell)
             sign = (2 * bit - 1).astype(np.float32)
             right = _squash(sign * refined)  # the probability of the bit that comes
             total += np.log(right.reshape(-1, 8).prod(axis=1, dtype=float)).sum()
+            if start + _BLOCK >= len(words):
+                break  # nothing comes that could be learned for
             error = np.float32(0.002) * sign * (1 - right)
             for x, w in zip(inputs, weights):
                 w += np.bincount(gate, error * x, 16).astype(np.float32)
@@ -187,12 +190,12 @@ def _score(model, n_train: int, n_distinct: int):
         mixer = model.value
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, n_bytes, lengths, words, places, found = (
-                    batch.column(c)[row].as_py() for c in ("ids", "n_bytes", "n_tokens", "words", "places", "found")
-                )
+                ids, n_bytes, lengths, words, places = (batch.column(c)[row].as_py() for c in ("ids", "n_bytes", "n_tokens", "words", "places"))
                 words, places = np.frombuffer(words, np.uint64), _unsqueezed(places)
                 count = np.zeros(len(words))
-                count[[f["place"] for f in found or ()]] = [f["n"] for f in found or ()]
+                found = batch.column("found")[row].values
+                if found is not None:
+                    count[found.field("place").to_numpy(zero_copy_only=False)] = found.field("n").to_numpy(zero_copy_only=False)
                 code = (words >> np.uint64(48)).astype(np.int64)
                 own = np.log(count + _UNSEEN)
                 after_top = own - mixer.log_top[code >> 8]  # of a word, given its first eight bits
