@@ -1,6 +1,6 @@
 """Named queries: each takes a Spark session and the folder holding the input
-tables (``card_txns``, ``alert_scores``, ``tuning_trials``, ``search_space``
-as Parquet) and returns a DataFrame.
+tables (``card_txns``, ``alert_scores``, ``score_history``, ``tuning_trials``,
+``search_space`` as Parquet) and returns a DataFrame.
 
 They are thin compositions of the operators; the operators hold the logic.
 """
@@ -18,6 +18,7 @@ from rarewatch.config import materialize, scratch_path, state_path
 from rarewatch.operators import (
     cleaning,
     cost,
+    drift,
     features,
     metrics,
     profiling,
@@ -25,6 +26,7 @@ from rarewatch.operators import (
     splitting,
     thresholds,
     trials,
+    velocity,
 )
 from rarewatch.plans import genetic, ingest, jobs, models, selection, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
@@ -135,6 +137,16 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.model_version_comparison(scored_table(spark, data_dir), 0.5)
 
 
+def merchant_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly shift of every large merchant's scores against the rows its model was trained on."""
+    return drift.merchant_drift(tables.read_table(spark, data_dir, "score_history"))
+
+
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and for how much, a card paid in the 10 minutes, hour and day before each transaction."""
+    return velocity.card_velocity(clean_table(spark, data_dir))
+
+
 # Profiling -------------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from rarewatch.operators.cleaning import (
     SCORED_TRANSACTIONS_SQL,
 )
 from rarewatch.operators.cost import COSTED_ERRORS_SQL, LOSS_AT_HALF_SQL
+from rarewatch.operators.drift import MERCHANT_DRIFT_SQL
 from rarewatch.operators.metrics import (
     CLASSIFICATION_METRICS_SQL,
     CONFUSION_CTE_SQL,
@@ -46,6 +47,7 @@ from rarewatch.operators.trials import (
     SEARCH_HISTORY_SQL,
     TRIALS_CTE_SQL,
 )
+from rarewatch.operators.velocity import CARD_VELOCITY_SQL
 from rarewatch.operators.thresholds import (
     LOSS_CURVE_CTE_SQL,
     THRESHOLD_CHOICES_CTE_SQL,
@@ -138,6 +140,8 @@ _LONG = f"{_CLEAN}, {LONG_CTE_SQL}"
 
 RAW_TABLE_SUMMARY = TABLE_SUMMARY_SQL
 RAW_MISSING_PROFILE = f"WITH raw_distinct AS (SELECT DISTINCT * FROM card_txns) {MISSING_PROFILE_SQL}"
+CLEAN_CARD_VELOCITY = f"{_CLEAN} {CARD_VELOCITY_SQL}"
+WEEKLY_MERCHANT_DRIFT = MERCHANT_DRIFT_SQL
 CLEAN_CLASS_BALANCE = f"{_CLEAN} {CLASS_BALANCE_SQL}"
 CLEAN_HISTOGRAMS = f"{_LONG}, {HISTOGRAM_SQL}"
 CLEAN_CORRELATIONS = f"{_CLEAN}, {CORRELATION_SQL}"

@@ -39,6 +39,17 @@ ALERT_SCORES = T.StructType(
     ]
 )
 
+SCORE_HISTORY = T.StructType(
+    [
+        T.StructField("history_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("in_training", T.BooleanType()),
+        T.StructField("p1", T.DoubleType()),
+    ]
+)
+
 TUNING_TRIALS = T.StructType(
     [
         T.StructField("trial_id", T.LongType()),
@@ -72,6 +83,7 @@ SEARCH_SPACE = T.StructType(
 SCHEMAS = {
     "card_txns": CARD_TXNS,
     "alert_scores": ALERT_SCORES,
+    "score_history": SCORE_HISTORY,
     "tuning_trials": TUNING_TRIALS,
     "search_space": SEARCH_SPACE,
 }

@@ -40,7 +40,7 @@ def odd() -> str:
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("card_txns", "alert_scores", "tuning_trials", "search_space"):
+    for name in ("card_txns", "alert_scores", "score_history", "tuning_trials", "search_space"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

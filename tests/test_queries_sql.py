@@ -30,6 +30,8 @@ CASES = [
     (q.model_version_comparison, s.VERSION_COMPARISON, ["model_name", "model_version"]),
     (q.threshold_transfer, s.TRANSFERRED_CUTOFF, ["model_name", "is_train"]),
     (q.policy_comparison, s.POLICIES_ON_TEST, ["model_name", "policy"]),
+    (q.merchant_drift, s.WEEKLY_MERCHANT_DRIFT, ["model_name", "merchant_id", "week_start"]),
+    (q.card_velocity_features, s.CLEAN_CARD_VELOCITY, ["txn_id"]),
     (q.table_summary, s.RAW_TABLE_SUMMARY, ["position"]),
     (q.missing_profile, s.RAW_MISSING_PROFILE, ["column"]),
     (q.class_balance, s.CLEAN_CLASS_BALANCE, ["class"]),
