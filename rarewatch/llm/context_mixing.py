@@ -3,10 +3,11 @@
 A word is coded by 16 bits of its hash and its count among the words with the same bits. The bits
 are predicted one by one. For each of the first eight, four predictors (the word alone, and the
 word given a hashed one, two or three places before it) are combined in the logistic domain. Their
-weights come from a set that a gate chooses by the bit's place and by whether the predictors agree;
-after every 256 words the weights follow the error made, and an adaptive map from predicted to
-seen frequencies refines what comes next. The rest of the word follows from counts. The sum is the
-text's probability, from which its bits per byte follow.
+weights come from a set that a gate chooses by the bit's place and by whether the predictors agree,
+and a map from predicted to seen frequencies refines the result. Weights and map are fitted to all
+training texts. Every text starts from them, and after every 16 words they follow what was seen. The
+rest of the word follows from counts. The sum is the text's probability, from which its bits per byte
+follow.
 
 All training words are counted. Tasks exchange counts, never texts: a chunk of documents asks once
 for each distinct word, and the predictors are tables of fixed size that every task adds up.
@@ -15,6 +16,7 @@ for each distinct word, and the predictors are tables of fixed size that every t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,16 @@ _END = 0x9E3779B97F4A7C15  # stands for the end of a text
 _CODES = 1 << 16
 _CLASSES, _BACK = 1 << 12, (1, 2, 3)
 _PARTS = 64  # of the predictors' tables, for adding them up
-_BLOCK = 256
+_BLOCK = 16  # words between two updates
+_TOGETHER = 256  # texts scored side by side
 _UNSEEN = 0.1  # added to every count
+_RATE = np.float32(0.002)
+_PLACES = np.arange(8)
+_WEIGHTS = np.repeat([1.0, 0.7, 0.5, 0.4], 16).reshape(4, 16)  # where fitting starts, by predictor and gate
+_STEPS = 2  # of Newton's method
+_CELLS = 8 * 33  # of the map: by place and rounded prediction
+_CENTRES = np.tile(np.arange(-16, 17) / 2, 8)
+_FIRM = 400.0  # observations that a start value counts for
 
 _CHUNK = (
     "chunk long, ids array<long>, n_bytes array<long>, train array<boolean>, n_tokens array<long>, words binary, places binary, n_train binary"
@@ -138,8 +148,17 @@ def _one_bits(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[..., :256], nodes[..., 1::2]
 
 
+def _path(top: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that lead to each leaf, and the bit that comes at each; eight for each leaf."""
+    return ((top[:, None] + 256) >> (8 - _PLACES)).ravel(), ((top[:, None] >> (7 - _PLACES)) & 1).ravel()
+
+
+def _cells(mixed: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    return place * 33 + 16 + np.rint(mixed * 2).clip(-16, 16).astype(np.int64)
+
+
 class Mixer:
-    """The trained tables, and the scoring of one text with them."""
+    """The trained tables, and the scoring of texts with them."""
 
     def __init__(self, code_weights: np.ndarray, contexts: np.ndarray):
         """``code_weights``: smoothed counts of the 16-bit codes; ``contexts``: counts by distance, class and first eight bits."""
@@ -149,42 +168,123 @@ class Mixer:
         all_, ones = _one_bits(top)
         alone = np.clip(ones / np.maximum(all_, 1e-9), 1e-6, 1 - 1e-6)
         self.alone = _stretch(alone).astype(np.float32)
+
+        def given(all_: np.ndarray, ones: np.ndarray) -> np.ndarray:
+            return (_stretch(np.clip((ones + 8 * alone) / (all_ + 8), 1e-6, 1 - 1e-6)) - self.alone).astype(np.float32)
+
         all_, ones = _one_bits(contexts.reshape(len(_BACK), _CLASSES, 256))
-        given = np.clip((ones + 8 * alone) / (all_ + 8), 1e-6, 1 - 1e-6)
-        self.given = (_stretch(given) - self.alone).astype(np.float32)
+        self.given = given(all_, ones)
+        # What the predictors say of a training word's bit, 0 or 1, when that word itself isn't counted.
+        self.given_others = np.stack([given(all_ - 1, ones - bit) for bit in range(2)], axis=1)
+        self.weights, self.frequencies = _WEIGHTS, _squash(_CENTRES)
 
-    def log_probability(self, words: np.ndarray) -> float:
-        """Natural logarithm of the probability of the first eight bits of each word in turn."""
+    def training_sums(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Slope and curvature of the log-probability by gate, and what the map sees, summed over training texts."""
         top = (words >> np.uint64(56)).astype(np.int64)
-        contexts = _contexts(words, np.zeros(1, np.int64), np.array([len(words)]))
-        weights = np.repeat(np.array([1.0, 0.7, 0.5, 0.4], np.float32), 16).reshape(4, 16)
-        centre = np.tile(np.arange(-16, 17) / 2, 8)
-        seen, hits = np.full(8 * 33, 400.0), 400 * _squash(centre)
-        place, total = np.arange(8), 0.0
-        first_gate, middle_cell = np.tile(place * 2, _BLOCK), np.tile(place * 33 + 16, _BLOCK)
-        for start in range(0, len(words), _BLOCK):
-            block = slice(start, start + _BLOCK)
-            node = ((top[block, None] + 256) >> (8 - place)).ravel()
-            bit = ((top[block, None] >> (7 - place)) & 1).ravel()
+        contexts = [c * 256 for c in _contexts(words, np.cumsum(lengths) - lengths, lengths)]
+        slope, curve, seen, hits = np.zeros((16, 4)), np.zeros((16, 4, 4)), np.zeros(_CELLS), np.zeros(_CELLS)
+        weights, inputs = self.weights.astype(np.float32), np.empty((4, len(words)), np.float32)
+        for place in range(8):
+            node, bit = (top + 256) >> (8 - place), (top >> (7 - place)) & 1
+            self.alone.take(node, out=inputs[0], mode="clip")
+            node += bit * (_CLASSES * 256)
+            for table, context, x in zip(self.given_others, contexts, inputs[1:]):
+                table.take(context + node, out=x, mode="clip")
+            agree = (inputs[1] > 0) == (inputs[2] > 0)
+            mixed = np.where(agree, weights[:, 2 * place + 1] @ inputs, weights[:, 2 * place] @ inputs).clip(-12, 12)
+            p = _squash(mixed)
+            for gate, chosen in ((2 * place, ~agree), (2 * place + 1, agree)):
+                slope[gate] = inputs @ ((bit - p) * chosen).astype(np.float32)
+                curve[gate] = (inputs * (p * (1 - p) * chosen)) @ inputs.T
+            cell = _cells(mixed, place)
+            seen += np.bincount(cell, minlength=_CELLS)
+            hits += np.bincount(cell[bit > 0], minlength=_CELLS)
+        return np.concatenate([slope.ravel(), curve.ravel(), seen, hits])
+
+    def step(self, sums: np.ndarray) -> None:
+        """One step of Newton's method; where little was seen, the weights stay near their start."""
+        slope, curve = sums[:64].reshape(16, 4), sums[64:320].reshape(16, 4, 4)
+        pull = slope - (self.weights - _WEIGHTS).T * _FIRM
+        self.weights = self.weights + np.linalg.solve(curve + _FIRM * np.eye(4), pull[..., None])[..., 0].T
+
+    def refine(self, sums: np.ndarray) -> None:
+        seen, hits = sums[320:].reshape(2, _CELLS)
+        self.frequencies = (hits + _FIRM * _squash(_CENTRES)) / (seen + _FIRM)
+
+    def log_probability(self, words: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+        """For each text, the natural logarithm of the probability of the first eight bits of each word in turn.
+
+        The texts follow each other in ``words``; without ``lengths`` they are one text."""
+        lengths = np.array([len(words)]) if lengths is None else lengths
+        starts = np.cumsum(lengths) - lengths
+        top = (words >> np.uint64(56)).astype(np.int64)
+        contexts = _contexts(words, starts, lengths)
+        out, longest = np.zeros(len(lengths)), np.argsort(-lengths, kind="stable")
+        for first in range(0, len(lengths), _TOGETHER):
+            texts = longest[first : first + _TOGETHER]
+            out[texts] = self._side_by_side(top, contexts, starts[texts], lengths[texts])
+        return out
+
+    def _side_by_side(self, top: np.ndarray, contexts: list[np.ndarray], starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``log_probability`` of texts from the longest to the shortest, each with weights and a map of its own."""
+        weights = [np.tile(w, len(lengths)) for w in self.weights.astype(np.float32)]
+        seen, hits = np.full(len(lengths) * _CELLS, _FIRM), np.tile(_FIRM * self.frequencies, len(lengths))
+        total = np.zeros(len(lengths))
+        for start in range(0, lengths[0], _BLOCK):
+            n = np.minimum(lengths[: np.count_nonzero(lengths > start)] - start, _BLOCK)
+            text = np.repeat(np.arange(len(n)), n)
+            at = np.arange(len(text)) + np.repeat(starts[: len(n)] + start - (np.cumsum(n) - n), n)
+            node, bit = _path(top[at])
             inputs = [self.alone.take(node)]
-            inputs += [table.take(np.repeat(context[block] * 256, 8) + node) for table, context in zip(self.given, contexts)]
-            gate = first_gate[: len(node)] + ((inputs[1] > 0) == (inputs[2] > 0))
+            inputs += [table.take(np.repeat(context[at] * 256, 8) + node) for table, context in zip(self.given, contexts)]
+            gate = (text[:, None] * 16 + _PLACES * 2).ravel() + ((inputs[1] > 0) == (inputs[2] > 0))
             mixed = sum(x * w.take(gate) for x, w in zip(inputs, weights)).clip(-12, 12)
-            cell = middle_cell[: len(node)] + np.rint(mixed * 2).clip(-16, 16).astype(np.int64)
-            refined = mixed + ((_stretch(hits / seen) - centre) / 2).astype(np.float32).take(cell)
+            cell = _cells(mixed, (text[:, None] * 8 + _PLACES).ravel())
+            centre = np.rint(mixed * 2).clip(-16, 16) / 2
+            refined = mixed + ((_stretch(hits.take(cell) / seen.take(cell)) - centre) / 2).astype(np.float32)
             sign = (2 * bit - 1).astype(np.float32)
             right = _squash(sign * refined)  # the probability of the bit that comes
-            total += np.log(right.reshape(-1, 8).prod(axis=1, dtype=float)).sum()
-            if start + _BLOCK >= len(words):
+            total[: len(n)] += np.bincount(text, np.log(right.reshape(-1, 8).prod(axis=1, dtype=float)), len(n))
+            going = np.count_nonzero(lengths > start + _BLOCK)
+            if not going:
                 break  # nothing comes that could be learned for
-            error = np.float32(0.002) * sign * (1 - right)
+            last = 8 * _BLOCK * going  # texts that go on have a full block, and come first
+            gate, cell, error = gate[:last], cell[:last], (_RATE * sign * (1 - right))[:last]
             for x, w in zip(inputs, weights):
-                w += np.bincount(gate, error * x, 16).astype(np.float32)
-            seen += np.bincount(cell, minlength=len(seen))
-            hits += np.bincount(cell, bit, len(seen))
+                w[: going * 16] += np.bincount(gate, error * x[:last], going * 16).astype(np.float32)
+            seen[: going * _CELLS] += np.bincount(cell, minlength=going * _CELLS)
+            hits[: going * _CELLS] += np.bincount(cell, bit[:last], going * _CELLS)
         return total
 
 
+def _training_sums(model, weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, sums = copy(model.value), 0
+        mixer.weights = weights
+        for batch in batches:
+            for words, places, lengths, train in zip(*(batch.column(c).to_pylist() for c in ("words", "places", "n_tokens", "train"))):
+                lengths, train = np.array(lengths), np.array(train)
+                tokens = np.frombuffer(words, np.uint64)[_unsqueezed(places)][np.repeat(train, lengths)]
+                if len(tokens):
+                    sums = sums + mixer.training_sums(tokens, lengths[train])
+        if np.ndim(sums):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)), pa.array(sums)], ["part", "sum"])
+
+    return run
+
+
+def _fit(mixer: Mixer, chunks: DataFrame) -> None:
+    """Fit the mixer's weights, then its map, to all training texts."""
+    model = chunks.sparkSession.sparkContext.broadcast(mixer)
+    for step in range(_STEPS + 1):
+        found = chunks.mapInArrow(_training_sums(model, mixer.weights), "part int, sum double").groupBy("part").agg(F.sum("sum").alias("sum")).toPandas()
+        sums = np.zeros(320 + 2 * _CELLS)
+        sums[found["part"]] = found["sum"]
+        mixer.step(sums) if step < _STEPS else mixer.refine(sums)
+    model.destroy()
+    del mixer.given_others
+
+
 def _score(model, n_train: int, n_distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = model.value
@@ -202,7 +302,7 @@ def _score(model, n_train: int, n_distinct: int):
                 ends = np.cumsum(lengths)
                 per_doc = lambda value: np.add.reduceat(value[places], ends - lengths)
                 base = (per_doc(own) - np.array(lengths) * np.log(n_train + _UNSEEN * (n_distinct + 1))) / np.log(10)
-                top = np.array([mixer.log_probability(words[places[e - n : e]]) for e, n in zip(ends, lengths)])
+                top = mixer.log_probability(words[places], np.array(lengths))
                 score = (top + per_doc(after_top)) / np.log(10)
                 bits = -score / np.log10(2) / np.maximum(1, n_bytes)
                 columns = [ids, lengths, per_doc((count > 0).astype(np.int64)), base, score, bits]
@@ -231,15 +331,17 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     weights = np.full(_CODES, _UNSEEN)
     weights[by_code["code"]] += by_code["n"] + _UNSEEN * by_code["distinct"]
     n_train, n_distinct = int(by_code["n"].sum()), int(by_code["distinct"].sum())
+    texts = chunks.select("words", "places", "n_tokens", "train")
     tables = (
-        chunks.select("words", "places", "n_tokens", "train")
-        .mapInArrow(_count_contexts, "part int, counts binary")
+        texts.mapInArrow(_count_contexts, "part int, counts binary")
         .repartition(min(_PARTS, num_slices(spark)), "part")
         .mapInArrow(_add_up, "part int, counts binary")
     )
     parts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in tables.toLocalIterator()}
     contexts = np.concatenate([parts[i] for i in range(_PARTS)]) if parts else np.zeros(len(_BACK) * _CLASSES * 256)
-    model = spark.sparkContext.broadcast(Mixer(weights, contexts))
+    mixer = Mixer(weights, contexts)
+    _fit(mixer, texts)
+    model = spark.sparkContext.broadcast(mixer)
 
     answers = asked.select("chunk", "place", "word").join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("found"))
     scored = chunks.drop("train", "n_train").join(answers, "chunk", "left")

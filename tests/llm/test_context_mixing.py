@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -41,6 +42,25 @@ def test_probabilities_add_up_to_one():
     assert np.exp(np.array(last) - mixer.log_probability(start)).sum() == pytest.approx(1)
 
 
+def test_short_texts_use_learned_weights(spark):
+    """Made up for the test: after each first word comes its own second word, so the context tells much of it."""
+    rng = random.Random(5)
+    texts = [" ".join(f"first{k} second{k}" for k in (rng.randrange(200) for _ in range(5))) for _ in range(3000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = score_texts(frame, F.col("doc_id") % 10 > 0).filter("doc_id % 10 = 0")
+    score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.65 * base  # with fixed weights about 0.69
+
+
+def test_side_by_side_scores_equal_single_ones():
+    rng = np.random.default_rng(3)
+    mixer = Mixer(rng.random(1 << 16) * 9, rng.integers(0, 5, 3 << 20))
+    lengths = np.array([5, 1, 40, 16, 17, 300, 32])
+    words = rng.integers(0, 2**63, lengths.sum(), np.uint64)
+    single = [mixer.log_probability(t)[0] for t in np.split(words, np.cumsum(lengths)[:-1])]
+    assert mixer.log_probability(words, lengths) == pytest.approx(single)
+
+
 def test_odd_rows(spark):
     docs = {1: "A b a", 2: None, 3: "", 4: "unseen words", 5: "b " * 30_000}
     frame = spark.createDataFrame([(d, t, 7) for d, t in docs.items()], "doc_id long, text string, score int")
