@@ -6,8 +6,8 @@ differs is a slot. Over all pages of a host, the container whose slots carry the
 links is where its articles are; all text in it is the page's main text, without the parts that
 serve other ends (menus, forms, adverts, comments and so on).
 
-Pages are aligned with their neighbour in the same task and only sums per host and container are
-shuffled, so a host may have any number of pages.
+The pages of a host are brought together and each is aligned with the next; those of a large host
+form many groups, so a host may have any number of pages.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ _OTHER_NAMES = frozenset(
     cookies disqus footer header masthead menu nav navbar navigation newsletter notice pagination popup promo recommended related
     reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_LARGE_HOST, _GROUP = 1_000, 100  # pages
 
 
 class Container:
@@ -115,22 +116,35 @@ def match(a: Container, b: Container) -> tuple[int, list[tuple[Container, Contai
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text in slots, summed by host and container."""
-    last: dict[str, Container] = {}
+    """By host and container: characters outside links, and how much more often its text differs from the next page's than not.
+
+    Pages come sorted by group. Repeated pages tell nothing, nor does a page alone in its group."""
+    group, last, last_page, first = None, None, None, True
     for batch in batches:
-        sums: dict[tuple[str, str], int] = defaultdict(int)
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+        sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
+        for host, part, page in zip(*(batch.column(c).to_pylist() for c in ("host", "part", "html"))):
+            if (host, part) != group:
+                group, last, last_page, first = (host, part), parse(page), page, True
+                continue
+            if page == last_page:
+                continue
             tree = parse(page)
-            # Without a neighbour yet, a page is aligned with nothing: all its text may be content.
-            pairs = match(last[host], tree)[1] if host in last else ((None, c) for c in _all(tree))
-            for old, new in pairs:
-                if not new.other and new.path and (old is None or old.own_text() != new.own_text()):
-                    sums[host, new.path] += max(0, new.chars - 2 * new.link_chars)
-            last[host] = tree
-            if len(last) > 10_000:  # of a host seen again later, the next two pages are aligned
-                last.clear()
-        hosts, paths = ([k[i] for k in sums] for i in range(2))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums.values(), pa.int64())], ["host", "path", "chars"])
+            pairs = match(last, tree)[1]
+            sides = [(tree, {id(new): old for old, new in pairs})]
+            if first:
+                sides.append((last, {id(old): new for old, new in pairs}))
+            for side, partners in sides:
+                for c in _all(side):
+                    if c.path and c.chars and not c.other:
+                        partner = partners.get(id(c))
+                        found = sums[host, c.path]
+                        found[0] += c.chars - 2 * c.link_chars
+                        # A container that only one of the pages has may be of either kind.
+                        found[1] += 0 if partner is None else 1 if partner.own_text() != c.own_text() else -1
+            last, last_page, first = tree, page, False
+        columns = [[k[0] for k in sums], [k[1] for k in sums], [v[0] for v in sums.values()], [v[1] for v in sums.values()]]
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "path", "chars", "differs"])
 
 
 def _all(tree: Container) -> Iterator[Container]:
@@ -166,10 +180,19 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     A column named ``output_col`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    slots = pages.select(host.alias("host"), F.coalesce(html_col, F.lit("")).alias("html")).mapInArrow(
-        _slots, "host string, path string, chars long"
+    texts = pages.select(host.alias("host"), F.coalesce(html_col, F.lit("")).alias("html"), F.xxhash64(url_col, html_col).alias("key"))
+    large = texts.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / _GROUP).alias("parts")).filter(F.col("parts") > _LARGE_HOST // _GROUP)
+    grouped = texts.join(F.broadcast(large), "host", "left").withColumn("part", F.pmod("key", F.coalesce("parts", F.lit(1))))
+    slots = (
+        grouped.repartition("host", "part")
+        .sortWithinPartitions("host", "part", "key")
+        .select("host", "part", "html")
+        .mapInArrow(_slots, "host string, path string, chars long, differs long")
+        .groupBy("host", "path")
+        .agg(F.sum("chars").alias("chars"), F.sum("differs").alias("differs"))
+        .filter("chars > 0 and differs >= 0")
     )
-    slots = materialize(slots.groupBy("host", "path").agg(F.sum("chars").alias("chars")), "page-slots")
+    slots = materialize(slots, "page-slots")
     fullest = F.max_by("path", F.struct("chars", "path"))
     wrappers = materialize(slots.groupBy(F.col("host").alias("_rw_host")).agg(fullest.alias("_rw_path")), "wrappers")
     common = slots.groupBy("path").agg(F.sum("chars").alias("chars")).agg(fullest).first()[0]

@@ -39,3 +39,11 @@ def test_pages_without_article_tag(spark):
     assert found[None] == "" and found["http://h.example/e"] == "" and found["x"] == "plain < text é"
     assert found["http://h.example/z"] == "Lone page"
     assert extract_main_text(frame.limit(0)).collect() == []
+
+
+def test_small_hosts_spread_over_tasks(spark):
+    """Pages made up for the test: two pages a host, in different tasks, with a fixed notice longer than the articles."""
+    notice = "A fixed text that is much longer than the articles of these pages, on every page of them."
+    rows = [(f"http://h{h}.example/{i}", f"<div class=top>{notice}</div><div class=x>Text {i} of {h}</div>") for i in range(2) for h in range(40)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "url string, html string")
+    assert {r.url: r.text for r in extract_main_text(frame).collect()} == {f"http://h{h}.example/{i}": f"Text {i} of {h}" for h in range(40) for i in range(2)}
