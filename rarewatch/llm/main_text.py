@@ -2,9 +2,8 @@
 
 A page is a tree of containers (sections, lists, tables and the like) that hold text. Pages of the
 same host are aligned two by two with simple tree matching: what stays the same is template, what
-differs is a slot. Over all pages of a host, the container whose slots carry the most text outside
-links is where its articles are; all text in it is the page's main text, without the parts that
-serve other ends (menus, forms, adverts, comments and so on).
+differs is a slot. The text of all slots of a host is its pages' main text, without lists of links
+and the parts that serve other ends (menus, forms, adverts, comments and so on).
 
 The pages of a host are brought together and each is aligned with the next; those of a large host
 form many groups, so a host may have any number of pages.
@@ -153,24 +152,32 @@ def _all(tree: Container) -> Iterator[Container]:
         yield from _all(child)
 
 
-def _text(container: Container) -> str:
-    return "".join(p if isinstance(p, str) else "" if p.other else _text(p) for p in container.parts)
+def _text(container: Container, slots: frozenset[str] | None = None) -> str:
+    """Text of the container and those in it, as far as they are ``slots``."""
+    own = slots is None or container.path in slots
+    return "".join((p if own else " ") if isinstance(p, str) else "" if p.other else _text(p, slots) for p in container.parts)
 
 
-def _extract(default: str | None):
-    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, paths in batches:
-            out = []
-            for page, path in zip(pages.to_pylist(), paths.to_pylist()):
-                tree = parse(page or "")
-                everything = [c for c in _all(tree) if not c.other]
-                content = [c for c in everything if c.path == path] or [c for c in everything if c.path == default]
-                if not content:  # a page of another make than its host's: take its fullest container
-                    content = [max(everything, key=lambda c: c.chars - 2 * c.link_chars)]
-                out.append(" ".join(html.unescape(" ".join(map(_text, content))).split()))
-            yield pa.array(out, pa.string())
+def _without_template(tree: Container) -> str:
+    """Text of the article around the page's fullest container, or else of that container."""
+    fullest = max((c for c in _all(tree) if not c.other), key=lambda c: c.chars - 2 * c.link_chars)
+    around = [c for c in _all(tree) if c.name.partition(".")[0] in ("article", "main") and any(x is fullest for x in _all(c))]
+    return _text(around[0] if around else fullest)
 
-    return run
+
+def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    last, slots = None, frozenset()
+    for pages, paths in batches:
+        out = []
+        for page, joined in zip(pages.to_pylist(), paths.to_pylist()):
+            if joined != last:
+                last, slots = joined, frozenset((joined or "").split("\n")) - {""}
+            tree = parse(page or "")
+            text = _text(tree, slots)
+            if not text.strip():  # a page without a neighbour, or of another make than its host's
+                text = _without_template(tree)
+            out.append(" ".join(html.unescape(text).split()))
+        yield pa.array(out, pa.string())
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", output_col: str = "text") -> DataFrame:
@@ -192,14 +199,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         .agg(F.sum("chars").alias("chars"), F.sum("differs").alias("differs"))
         .filter("chars > 0 and differs >= 0")
     )
-    slots = materialize(slots, "page-slots")
-    fullest = F.max_by("path", F.struct("chars", "path"))
-    wrappers = materialize(slots.groupBy(F.col("host").alias("_rw_host")).agg(fullest.alias("_rw_path")), "wrappers")
-    common = slots.groupBy("path").agg(F.sum("chars").alias("chars")).agg(fullest).first()[0]
-    extract = F.arrow_udf(_extract(common), "string")
+    paths = F.array_join(F.sort_array(F.collect_list("path")), "\n")
+    wrappers = materialize(slots.groupBy(F.col("host").alias("_rw_host")).agg(paths.alias("_rw_paths")), "wrappers")
+    extract = F.arrow_udf(_extract, "string")
     return (
         pages.withColumn("_rw_host", host)
         .join(wrappers, "_rw_host", "left")
-        .withColumn(output_col, extract(F.col(html_col), F.col("_rw_path")))
-        .drop("_rw_host", "_rw_path")
+        .withColumn(output_col, extract(F.col(html_col), F.col("_rw_paths")))
+        .drop("_rw_host", "_rw_paths")
     )

@@ -47,3 +47,17 @@ def test_small_hosts_spread_over_tasks(spark):
     rows = [(f"http://h{h}.example/{i}", f"<div class=top>{notice}</div><div class=x>Text {i} of {h}</div>") for i in range(2) for h in range(40)]
     frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "url string, html string")
     assert {r.url: r.text for r in extract_main_text(frame).collect()} == {f"http://h{h}.example/{i}": f"Text {i} of {h}" for h in range(40) for i in range(2)}
+
+
+def test_nested_sections_lists_and_tables(spark):
+    """Pages made up for the test: every part of the article counts, whichever holds the most text."""
+    page = (
+        "<div class=top>Fixed notice</div><article><h1>Title {i}</h1><p>Intro {i}</p><section>A long text that outweighs the rest, {i}"
+        "<ul><li>Item {i}</li></ul></section><table><tr><td>Cell {i}</td></tr></table></article>"
+    )
+    rows = [(f"http://{host}.example/{i}", page.replace("{i}", str(i))) for host, n in (("many", 6), ("one", 1)) for i in range(n)]
+    found = extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert len(found) == 7
+    for r in found:
+        i = r.url[-1]
+        assert r.text == f"Title {i} Intro {i} A long text that outweighs the rest, {i} Item {i} Cell {i}"
