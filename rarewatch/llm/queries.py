@@ -10,11 +10,13 @@ from rarewatch.llm import language_id
 from rarewatch.llm.context_mixing import score_texts
 from rarewatch.llm.decontamination import find_benchmark_passages
 from rarewatch.llm.embedding_dedup import near_duplicate_vectors
+from rarewatch.llm.importance_resampling import resample
 from rarewatch.llm.line_dedup import drop_shared_lines
 from rarewatch.llm.main_text import extract_main_text
 from rarewatch.llm.minhash_dedup import near_duplicates
 from rarewatch.llm.mixing import mix_sources
 from rarewatch.llm.personal_data import KINDS, find_personal_data
+from rarewatch.llm.piece_encoding import encode_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +102,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is to a model trained on nine in ten of them."""
     scored = score_texts(_table(spark, folder, "documents"), ~_held_out(10))
     return scored.withColumn("held_out", _held_out(10))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return encode_texts(_table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
