@@ -1,10 +1,12 @@
-"""SentencePiece encoding and decoding through a table of distinct words.
+"""SentencePiece encoding and decoding through tables of distinct words.
 
 Where no piece of a model crosses from a word into the white space after it, every word with the
-white-space markers before it is segmented on its own. Texts are taken in groups of a few megabytes.
-A group lists its distinct marked words once and keeps, for each text, their places in that list.
-The words of all groups are segmented once each; their ids come back to the groups by a join, and to
-the texts by position. No word can be more than one row in a group, so none makes a hot key.
+white-space markers before it can be segmented on its own. Texts are taken in groups of a few
+megabytes. A group's table lists its distinct marked words; each is segmented, and its ids are
+decoded, once, and the results are joined back to the texts by position.
+
+There is a table for each group, not one for all texts: to look up words in a shared table, they
+and their ids would have to be shuffled, which costs far more than to segment a word again.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rarewatch.config import materialize
-
 MARKER = "▁"
 _GROUP_BYTES = 8 << 20
 _PIECE = 1 << 20
@@ -53,73 +53,39 @@ def _marked_words(text: bytes, pattern: re.Pattern) -> Iterator[list[bytes]]:
         start = end
 
 
-def _list_words(pattern: re.Pattern):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sizes, places, numbers, size, names = [], [], [], {}, 0, ["ids", "sizes", "places", "words"]
-
-        def group() -> pa.RecordBatch:
-            joined = np.concatenate(places) if places else np.empty(0, np.uint32)
-            columns = [
-                pa.array([ids], pa.list_(id_type)),
-                pa.array([sizes], pa.list_(pa.int64())),
-                pa.array([joined.tobytes()], pa.binary()),
-                pa.array([list(numbers)], pa.list_(pa.binary())),
-            ]
-            return pa.RecordBatch.from_arrays(columns, names)
-
-        for batch in batches:
-            id_type = batch.column(0).type
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, n = text.as_py() or b"", 0
-                for words in _marked_words(text, pattern):
-                    places.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.uint32, len(words)))
-                    n += len(words)
-                ids.append(key)
-                sizes.append(n)
-                size += len(text)
-                if size >= _GROUP_BYTES or len(ids) >= 100_000:
-                    yield group()
-                    ids, sizes, places, numbers, size = [], [], [], {}, 0
-        if ids:
-            yield group()
-
-    return run
+def _segmented(pieces: SentencePieceProcessor, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, as little-endian 32-bit integers, and decoded text of each word."""
+    # The model puts a marker before each text, which stands for the word's first space.
+    ids = [found or [pieces.piece_to_id(MARKER)] for found in pieces.encode([w[1:].decode() for w in words], num_threads=1)]
+    packed, texts = np.empty(len(words), object), np.empty(len(words), object)
+    packed[:] = [np.array(i, "<u4").tobytes() for i in ids]
+    texts[:] = [b" " + t.encode() for t in pieces.decode(ids, num_threads=1)] if ids else []
+    return packed, texts
 
 
-def _segment(model: bytes):
+def _encode(model: bytes, pattern: re.Pattern, first: bytes, last: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=model)
-        lone = [pieces.piece_to_id(MARKER)]
-        for batch in batches:
-            # The model puts a marker before each text, which stands for the word's first space.
-            words = [w[1:].decode() for w in batch.column(0).to_pylist()]
-            ids = [found or lone for found in pieces.encode(words, num_threads=1)]
-            texts = [" " + t for t in pieces.decode(ids, num_threads=1)] if ids else []
-            packed = [np.array(i, np.uint32).tobytes() for i in ids]
-            columns = [batch.column(0), pa.array(packed, pa.binary()), pa.array([t.encode() for t in texts], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "ids", "text"])
-
-    return run
-
-
-def _join_back(first: bytes, last: bytes):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, sizes = (batch.column(c)[i].values for c in ("ids", "sizes"))
-                found = batch.column("found")[i].values
-                places = np.frombuffer(batch.column("places")[i].as_py(), np.uint32)
-                packed, texts = [], []
-                if found is not None:
-                    order = np.argsort(found.field("place").to_numpy())
-                    packed = np.array(found.field("ids").to_pylist() + [None], object)[order]
-                    texts = np.array(found.field("text").to_pylist() + [None], object)[order]
-                end, out = 0, []
-                for n in sizes.to_pylist():
-                    here, end = places[end : end + n], end + n
-                    out.append((first + b"".join(packed[here]) + last, b"".join(texts[here])[1:]) if n else (first + last, b""))
-                columns = [ids, pa.array([o[0] for o in out], pa.binary()), pa.array([o[1].decode() for o in out], pa.string())]
+            start = 0
+            while start < batch.num_rows:
+                table, places, size, end = {}, [], 0, start
+                while end < batch.num_rows and size < _GROUP_BYTES:
+                    text = batch.column(1)[end].as_py() or b""
+                    found = [
+                        np.fromiter((table.setdefault(w, len(table)) for w in words), np.uint32, len(words))
+                        for words in _marked_words(text, pattern)
+                    ]
+                    places.append(np.concatenate(found) if found else np.empty(0, np.uint32))
+                    size, end = size + len(text), end + 1
+                packed, texts = _segmented(pieces, list(table))
+                columns = [
+                    batch.column(0).slice(start, end - start),
+                    pa.array([first + b"".join(packed[p]) + last for p in places], pa.binary()),
+                    pa.array([b"".join(texts[p])[1:].decode() for p in places], pa.string()),
+                ]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"])
+                start = end
 
     return run
 
@@ -137,14 +103,9 @@ def encode_texts(
     """
     model, pattern = _load(model_file)
     pieces = SentencePieceProcessor(model_proto=model)
-    first = np.array([pieces.bos_id()] * begin, np.uint32).tobytes()
-    last = np.array([pieces.eos_id()] * end, np.uint32).tobytes()
+    first = np.array([pieces.bos_id()] * begin, "<u4").tobytes()
+    last = np.array([pieces.eos_id()] * end, "<u4").tobytes()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary"))
     id_type = texts.schema["id"].dataType.simpleString()
-    groups = texts.mapInArrow(_list_words(pattern), f"ids array<{id_type}>, sizes array<bigint>, places binary, words array<binary>")
-    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "text-groups")
-    listed = groups.select("group", F.posexplode("words").alias("place", "word"))
-    segmented = listed.select("word").distinct().mapInArrow(_segment(model), "word binary, ids binary, text binary")
-    found = listed.join(segmented, "word").groupBy("group").agg(F.collect_list(F.struct("place", "ids", "text")).alias("found"))
-    joined = groups.drop("words").join(found, "group", "left")
-    return joined.mapInArrow(_join_back(first, last), f"id {id_type}, ids binary, decoded string").withColumnRenamed("id", id_col)
+    encoded = texts.mapInArrow(_encode(model, pattern, first, last), f"id {id_type}, ids binary, decoded string")
+    return encoded.withColumnRenamed("id", id_col)

@@ -27,17 +27,25 @@ def test_equals_the_library(spark, folder):
     check(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet")))
 
 
-def test_odd_texts(spark, monkeypatch):
-    monkeypatch.setattr(piece_encoding, "_PIECE", 50)
+def test_odd_texts(spark):
     draw = random.Random(5)
     # Made-up strings of characters and tokens that models treat in special ways.
     parts = [" ", "  ", "   ", "▁", "\n", "\t", "\x00", "é", "é", "ﬁ", " ", "　", "漢字", "🙂", "a", "the", "<s>", "</s>", "<0x0A>", "<unk>", "﻿", "�"]
-    texts = [None, "", " ", "  ", "▁", "a ", " a", "x" * 3000] + ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(500)]
+    texts = [None, "", " ", "  ", "▁", "a ", " a", "x" * 3000, "long  text " * 150_000] + ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(500)]
     check(spark.createDataFrame([(i % 400, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string"))
 
 
-def test_groups_text_ids_and_empty_tables(spark, monkeypatch):
+def test_text_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(f"d{i}", "some words " * i) for i in range(30)], "doc_id string, text string").coalesce(1)
     check(docs)
     assert encode_texts(docs.limit(0)).collect() == []
     assert encode_texts(docs.filter("text = ''"), begin=False, end=False).first().ids == b""
+
+
+def test_parts_of_long_texts_end_between_words(monkeypatch):
+    text = "ab  cd   e f".encode() * 20 + b"   "
+    _, pattern = piece_encoding._load(None)
+    whole = list(piece_encoding._marked_words(text, pattern))
+    monkeypatch.setattr(piece_encoding, "_PIECE", 5)
+    parts = list(piece_encoding._marked_words(text, pattern))
+    assert len(whole) == 1 and len(parts) > 20 and sum(parts, []) == whole[0]
