@@ -10,7 +10,6 @@ each time, so no block comes back before all others had their turn.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -188,19 +187,37 @@ def mix_sources(
     return sized, mix
 
 
+def _word_starts(text: bytes) -> np.ndarray:
+    """Where each word of a text starts, and where the text ends."""
+    raw = np.frombuffer(text, np.uint8)
+    space = np.concatenate([[True], (raw == 32) | ((raw >= 9) & (raw <= 13))])
+    return np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(text))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts texts into their parts, one text at a time, and hands them on in pieces of a few megabytes."""
+    rows, size = [], 0
     for batch in batches:
-        out: dict[str, list] = {c: [] for c in ("shard", "position", "source", "doc_id", "first_word", "text")}
-        for doc, source, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source", "text", "parts"))):
-            starts = [m.start() for m in re.finditer(rb"[^\x20\t-\r]+", text)] + [len(text)]
+        for i in range(batch.num_rows):
+            doc, source, text, parts = (batch.column(c)[i].as_py() for c in ("doc_id", "source", "text", "parts"))
+            starts = _word_starts(text)
             for part in parts:
                 first, n = part["first_word"], part["n_words"]
-                row = (part["shard"], part["position"], source, doc, first, text[starts[first] : starts[first + n]].decode())
-                for column, value in zip(out.values(), row):
-                    column.append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema(_PART))
+                cut = text[starts[first] : starts[first + n]].decode()
+                rows.append((part["shard"], part["position"], source, doc, first, cut))
+                size += len(cut)
+                if size > _CUT_CHARS:
+                    yield _part_rows(rows)
+                    rows, size = [], 0
+    if rows:
+        yield _part_rows(rows)
+
+
+def _part_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f[1]) for c, f in zip(zip(*rows), _PART)], schema=pa.schema(_PART))
 
 
+_CUT_CHARS = 4 << 20
 _PART = [
     ("shard", pa.int32()),
     ("position", pa.int64()),

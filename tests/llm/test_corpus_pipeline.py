@@ -4,6 +4,7 @@ import sys
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 from rarewatch.config import materialize
 
@@ -27,3 +28,13 @@ def test_odd_rows(spark, odd):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, odd).count() >= 0
+
+
+def test_columns_named_like_those_of_operators_are_kept(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    names = ["language", "score", "margin", "rejected", "items", "n_words", "n_hit", "contaminated", "passages", "document"]
+    docs = docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns
+        assert kept.filter(" OR ".join(f"{name} <> concat('{name} ', doc_id)" for name in names)).isEmpty()
