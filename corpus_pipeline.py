@@ -18,10 +18,15 @@ from rarewatch.llm.minhash_dedup import drop_near_duplicates
 from rarewatch.llm.mixing import mix_sources, mixed_text
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents with all their columns in one, so that an operator's columns can't replace them."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: no letters, or no dictionary that fits better than the next."""
-    guessed = language_id.identify_language(docs, language_id.fit_dictionaries(docs))
-    return guessed.filter(~F.col("rejected")).select(docs.columns)
+    guessed = language_id.identify_language(_packed(docs), language_id.fit_dictionaries(docs))
+    return guessed.filter(~F.col("rejected")).select("document.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +44,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty belongs to a 13-word benchmark passage."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(~F.col("contaminated")).select(docs.columns)
+    found = find_benchmark_passages(_packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.filter(~F.col("contaminated")).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

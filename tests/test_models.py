@@ -5,9 +5,9 @@ import os
 import tempfile
 
 import pytest
+from helpers import data_root
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from rarewatch.operators import metrics
 from rarewatch.plans import models, queries
 from rarewatch.sources import registry

@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from conftest import duck, data_root
-from helpers import assert_frames_match
+from helpers import assert_frames_match, data_root, duck
 from rarewatch.plans import queries as q
 from rarewatch.plans import queries_sql as s
 

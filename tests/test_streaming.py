@@ -5,8 +5,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from helpers import data_root
 
-from conftest import data_root
 from rarewatch.operators import cleaning
 from rarewatch.plans import ingest
 from rarewatch.sources import tables
