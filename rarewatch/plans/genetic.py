@@ -3,7 +3,7 @@
 Fitness of a real-valued triple (x1, x2, x3) is the holdout precision at the
 exact-curve point nearest 90% recall of a forest with mtry = round(x1),
 trees = round(x2), min_n = round(x3) (half away from zero). Triples that
-round alike share one fitness (memoised). Each generation keeps the best
+round alike share one fitness, and a generation's forests are grown together. Each generation keeps the best
 individuals, breeds the rest by tournament selection, blend crossover and
 Gaussian mutation within bounds, and is logged as it finishes; a rerun
 resumes after the last logged generation.
@@ -17,8 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarewatch.config import materialize
 from rarewatch.operators import metrics
-from rarewatch.plans import models
+from rarewatch.plans.fold_rows import single_fit_rows
+from rarewatch.plans.side_by_side import score_rows
+from rarewatch.plans.tree_fits import fit_trees
+from rarewatch.sources.schemas import PREDICTORS
 
 BOUNDS = {"mtry": (1.0, 29.0), "trees": (10.0, 2000.0), "min_n": (5.0, 10000.0)}
 SUGGESTION = (5.0, 500.0, 10.0)
@@ -29,17 +33,28 @@ def round_half_away(x: float) -> int:
     return int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1)
 
 
-def holdout_fitness(train: DataFrame, test: DataFrame, x1: float, x2: float, x3: float, seed: int = 10, target: float = 0.9):
-    """(mtry, trees, min_n, threshold, fitness) of one forest setting on the holdout."""
-    mtry, trees, min_n = round_half_away(x1), round_half_away(x2), round_half_away(x3)
-    model = models.fit_workflow(
-        train, "random_forest", {"mtry": mtry, "trees": trees, "min_n": min_n}, seed=seed, keep_all=True
-    )
-    scored = models.probability_of_fraud(model, test).withColumn("model_name", F.lit("m"))
-    best = metrics.precision_at_recall(scored, target).first()
-    if best is None:
-        return mtry, trees, min_n, None, None
-    return mtry, trees, min_n, float(best["threshold"]), float(best["precision"])
+class Holdout:
+    """Fitness of forest settings: precision near the target recall on held-out rows.
+
+    Each setting is fitted once, and all new settings of a call together: their trees are grown side by
+    side, and one scan of the held-out rows scores them."""
+
+    def __init__(self, train: DataFrame, test: DataFrame, seed: int = 10, target: float = 0.9):
+        x = F.array(*[F.col(c).cast("double") for c in PREDICTORS])
+        self.laid, self.test = single_fit_rows(train, x, F.col("class")), test
+        self.seed, self.target, self.known = seed, target, {}
+
+    def fitness(self, triples: list[tuple[float, float, float]]) -> list[tuple]:
+        """(mtry, trees, min_n, threshold, fitness) for each triple, which is rounded first."""
+        used = [tuple(round_half_away(x) for x in triple) for triple in triples]
+        new = sorted(set(used) - set(self.known))
+        if new:
+            fits = fit_trees(self.laid, [("random_forest", dict(zip(BOUNDS, s))) for s in new], self.seed)
+            models = {str(i): f[0] for i, f in enumerate(fits)}
+            scored = materialize(score_rows(self.test, list(PREDICTORS), models, ("class",)), "holdout-scores")
+            found = {r["model_id"]: (r["threshold"], r["precision"]) for r in metrics.precision_at_recall(scored, self.target, ["model_id"]).collect()}
+            self.known |= {s: found.get(str(i), (None, None)) for i, s in enumerate(new)}
+        return [(*s, *self.known[s]) for s in used]
 
 
 def genetic_search(
@@ -58,7 +73,7 @@ def genetic_search(
     rng = np.random.default_rng(seed)
     pop = rng.uniform(lows, highs, size=(population, 3))
     pop[0] = SUGGESTION
-    memo: dict[tuple, float] = {}
+    holdout = Holdout(train, test, seed)
     rows, best, stale = [], None, 0
     done = _logged_generations(spark, log_path)
     for gen in range(1, generations + 1):
@@ -66,12 +81,7 @@ def genetic_search(
             pop = np.array([[r["x1"], r["x2"], r["x3"]] for r in done[gen]])
             fits = np.array([r["fitness"] if r["fitness"] is not None else -1.0 for r in done[gen]])
         else:
-            fits = np.empty(len(pop))
-            for i, (a, b, c) in enumerate(pop):
-                key = (round_half_away(a), round_half_away(b), round_half_away(c))
-                if key not in memo:
-                    memo[key] = holdout_fitness(train, test, a, b, c, seed)[4]
-                fits[i] = -1.0 if memo[key] is None else memo[key]
+            fits = np.array([-1.0 if f[4] is None else f[4] for f in holdout.fitness([tuple(x) for x in pop])])
         gen_best = float(fits.max())
         if best is None or gen_best > best:
             best, stale = gen_best, 0

@@ -8,14 +8,20 @@ finished stage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.config import materialize
-from rarewatch.operators import cleaning, metrics, splitting, thresholds, trials
+from rarewatch.operators import cleaning, metrics, rebalancing, splitting, thresholds, trials
 from rarewatch.operators.cost import loss_at_threshold
-from rarewatch.plans import genetic, models, selection
+from rarewatch.plans import automl, genetic, models, recipes, selection
+from rarewatch.plans.predictors import ScoringModel
 from rarewatch.sources import exports, registry
+from rarewatch.sources.schemas import PREDICTORS
 from rarewatch.sources.versioned import commit, latest_version, read_version, write_table
 
 
@@ -29,55 +35,66 @@ def stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     return out
 
 
-def _scored_policies(model, train: DataFrame, test: DataFrame, name: str) -> DataFrame:
-    t = models.probability_of_fraud(model, train).withColumn("is_train", F.lit(True))
-    s = models.probability_of_fraud(model, test).withColumn("is_train", F.lit(False))
-    both = t.unionByName(s).select("txn_id", "class", "amount", "p1", "is_train").withColumn("model_name", F.lit(name))
-    return both
+# Workflows of the budgeted search: seconds, whether training rows are oversampled, and the leader's name.
+AUTOML = {"rec_1800": (1800.0, False, "fit_1800"), "rec_3600": (3600.0, True, "fit_3600")}
 
 
-def _leader_model(board: DataFrame):
-    means = board.filter((F.col("metric") == "pr_auc") & (F.col("algorithm") != "stacked_ensemble"))
-    best = means.groupBy("model_id", "algorithm").agg(F.avg("value").alias("m"), F.first("params").alias("params"))
-    top = best.orderBy(F.col("m").desc(), "model_id").first()
-    return top["algorithm"], dict(top["params"] or {})
+def automl_search(train_folds: DataFrame, root: str, registry_root: str, workflow: str, max_models: int = automl.MAX_MODELS) -> DataFrame:
+    """Run one workflow's budgeted search and save its leader to the registry."""
+    spark = train_folds.sparkSession
+    budget, oversampled, name = AUTOML[workflow]
+    board = automl.budgeted_search(train_folds, f"{root}/{workflow}", workflow, budget, 1, max_models, oversampled)
+    best = automl.load_model(spark, f"{root}/{workflow}", automl.leader(board))
+    model = PipelineModel([ScoringModel(best, list(PREDICTORS))])
+    registry.save(spark, registry_root, name, model, len(models.kept_predictors(train_folds)))
+    return board
 
 
-def fraud_automl_job(
-    spark: SparkSession, card_txns: DataFrame, root: str, budgets: tuple[float, float] = (1800.0, 3600.0),
-    space: DataFrame | None = None, max_models: int | None = None,
-) -> DataFrame:
-    """Clean, split, run budgeted AutoML on rec_1800 and rec_3600, save both
-    leaders, score training and test rows, and compare alert policies chosen on
-    training rows on the test rows."""
+def fraud_automl_job(spark: SparkSession, card_txns: DataFrame, root: str, max_models: int = automl.MAX_MODELS) -> DataFrame:
+    """Clean and split the feed, search both workflows, save both leaders, score training and test rows,
+    and compare alert policies chosen on training rows on the test rows."""
     clean = stage(spark, root, "clean", lambda: cleaning.ingest_transactions(card_txns).drop("time_s"))
     stage(spark, root, "quarantine", lambda: cleaning.transaction_quarantine(card_txns))
-    split = stage(spark, root, "split", lambda: splitting.stratified_split(clean, 0.8, "split:42").select("txn_id", "is_train"))
-    rows = clean.join(split, "txn_id")
-    train = rows.filter("is_train").drop("is_train")
-    test = rows.filter(~F.col("is_train")).drop("is_train")
-    folds = splitting.stratified_kfold(train.select("txn_id", "class"), 10, "fold:42").select("txn_id", "fold")
-    train_folds = stage(spark, root, "train_folds", lambda: train.join(folds, "txn_id"))
-    cols = [c for c in train.columns if c.startswith("v")] + ["amount"]
-    scored_all = None
-    for workflow, budget, kind in (("rec_1800", budgets[0], "basic"), ("rec_3600", budgets[1], "oversampled")):
-        board = stage(
-            spark, root, f"board_{workflow}",
-            lambda: selection.budgeted_automl(train_folds, space, workflow, budget, 1, max_models, kind),
-        )
-        algorithm, params = _leader_model(board)
-        name = "fit_1800" if workflow == "rec_1800" else "fit_3600"
-        if kind == "basic":
-            model = models.fit_workflow(train, algorithm, params, cols=cols)
-        else:
-            prepared = selection.prepare_fold(train_folds.withColumn("fold", F.lit(0)), -1, "oversampled")
-            model = models.fit_on_prepared(
-                models.assemble_prepared(prepared.recipe, prepared.train), prepared.recipe, algorithm, params
-            )
-        registry.save(spark, f"{root}/registry", name, model, len(model.stages[0].getInputCols()))
-        scored = stage(spark, root, f"scored_{name}", lambda: _scored_policies(model, train, test, name))
-        scored_all = scored if scored_all is None else scored_all.unionByName(scored)
-    return thresholds.policy_comparison(scored_all)
+    split = stage(spark, root, "split", lambda: splitting.stratified_split(clean, 0.8, "split:42"))
+    folds = splitting.stratified_kfold(split.filter("is_train"), 10, "fold:42").select("txn_id", "fold")
+    train_folds = stage(spark, root, "train_folds", lambda: clean.join(folds, "txn_id"))
+    scored = None
+    for workflow, (_, _, name) in AUTOML.items():
+        stage(spark, root, f"board_{workflow}", lambda w=workflow: automl_search(train_folds, f"{root}/automl", f"{root}/registry", w, max_models))
+
+        def score(name=name) -> DataFrame:
+            model, _, _ = registry.load(spark, f"{root}/registry", name)
+            rows = models.probability_of_fraud(model, clean.join(split.select("txn_id", "is_train"), "txn_id"))
+            return rows.select("txn_id", "class", "amount", "p1", "is_train", F.lit(name).alias("model_name"))
+
+        part = stage(spark, root, f"scored_{name}", score)
+        scored = part if scored is None else scored.unionByName(part)
+    stage(spark, root, "losses", lambda: thresholds.loss_curve(scored.filter("is_train"), 1001))
+    return stage(spark, root, "policies", lambda: thresholds.policy_comparison(scored))
+
+
+def ten_recipes(train: DataFrame, test: DataFrame, root: str, algorithm: str = "random_forest", params: dict | None = None) -> DataFrame:
+    """The same model trained on each recipe, judged on test rows. Models, each with its fitted recipe, go
+    to the registry under ``root``, and test scores to ``root``/test_scores."""
+    spark = train.sparkSession
+
+    def run(name: str) -> tuple:
+        model, rows, predictors = recipes.fit(recipes.RECIPES[name], train, algorithm, params)
+        counts = rebalancing.class_counts(rows)
+        scores = models.probability_of_fraud(model, test).select("txn_id", "class", "p1", F.lit(name).alias("recipe"))
+        return model, (name, *counts, predictors), materialize(scores, f"scores-{name}")
+
+    with ThreadPoolExecutor(3) as pool:
+        done = list(pool.map(run, recipes.RECIPES))
+    for model, (name, _, _, predictors), _ in done:
+        registry.save(spark, f"{root}/registry", f"recipe_{name}", model, len(predictors))
+    scored = reduce(DataFrame.unionByName, [s for _, _, s in done])
+    version = (latest_version(spark, root) or 0) + 1
+    scored = write_table(root, "test_scores", scored, version)
+    commit(spark, root, version)
+    facts = spark.createDataFrame([f for _, f, _ in done], "recipe string, n0 long, n1 long, predictors array<string>")
+    at_recall = metrics.precision_at_recall(scored, 0.9, ["recipe"]).select("recipe", F.col("precision").alias("precision_at_recall"))
+    return facts.join(metrics.pr_auc(scored, ["recipe"]), "recipe").join(at_recall, "recipe")
 
 
 def anneal_tuning_job(
@@ -105,7 +122,7 @@ def genetic_tuning_job(
     hist = genetic.genetic_search(spark, train, test, population, generations, 5, 10, f"{root}/generations")
     hist = materialize(hist, "genetic-history")
     best = hist.orderBy(F.col("fitness").desc_nulls_last(), "generation", "individual").first()
-    mtry, trees, min_n, threshold, fitness = genetic.holdout_fitness(train, test, best["x1"], best["x2"], best["x3"], 10)
+    mtry, trees, min_n, threshold, _ = genetic.Holdout(train, test, 10).fitness([(best["x1"], best["x2"], best["x3"])])[0]
     n_gen = hist.agg(F.max("generation")).first()[0]
     return spark.createDataFrame(
         [(mtry, trees, min_n, best["fitness"], threshold, int(n_gen))],

@@ -7,10 +7,10 @@ did when saved. Samplers run only while fitting and are not part of it.
 
 Families and their settings (bounds come from the search space):
   logistic_regression  penalty, mixture        elastic-net logistic regression
-  random_forest        mtry, trees, min_n      random forest (class-share leaves)
-  decision_tree        tree_depth, min_n, cost_complexity
+  random_forest        mtry, trees, min_n      p1 is the share of trees that vote for fraud
+  decision_tree        tree_depth, min_n, cost_complexity   pruned at its weakest links
   boosted_trees        mtry, trees, tree_depth, learn_rate, min_n, loss_reduction
-  neural_network       hidden_units, penalty, epochs   (penalty 0 only)
+  neural_network       hidden_units, penalty, epochs
   polynomial_svm       cost, degree, scale_factor      explicit polynomial map,
                        linear SVM and a logistic (Platt) calibration of its margin
 """
@@ -20,14 +20,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -36,6 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.operators.features import dropped_predictors
+from rarewatch.plans.fold_rows import single_fit_rows
+from rarewatch.plans.predictors import ScoringModel
+from rarewatch.plans.side_by_side import fit_models
 from rarewatch.sources.schemas import PREDICTORS
 
 FEATURES = "features"
@@ -50,8 +50,17 @@ DEFAULTS = {
     "polynomial_svm": {"cost": 1.0, "degree": 2, "scale_factor": 0.1},
 }
 
-# Forests and boosted trees grow to this depth unless a depth is given.
-FOREST_DEPTH = 12
+
+class ArrayFit(Estimator):
+    """A pipeline stage that fits one of the families of ``side_by_side`` on prepared ``features``."""
+
+    def __init__(self, algorithm: str, params: dict, seed: int):
+        super().__init__()
+        self.algorithm, self.settings, self.seed = algorithm, params, seed
+
+    def _fit(self, dataset: DataFrame) -> ScoringModel:
+        laid = single_fit_rows(dataset, vector_to_array(FEATURES), F.col(LABEL))
+        return ScoringModel(fit_models(laid, [(self.algorithm, self.settings)], self.seed)[0][0])
 
 
 def settings(algorithm: str, params: dict | None = None) -> dict:
@@ -75,21 +84,8 @@ def model_stages(algorithm: str, params: dict | None, n_features: int, n_train:
                 standardization=False, **common,
             )
         ]
-    if algorithm == "random_forest":
-        return [
-            RandomForestClassifier(
-                numTrees=int(round(p["trees"])), featureSubsetStrategy=_mtry(p["mtry"], n_features),
-                minInstancesPerNode=int(round(p["min_n"])), maxDepth=int(p.get("tree_depth", FOREST_DEPTH)),
-                seed=seed, **common,
-            )
-        ]
-    if algorithm == "decision_tree":
-        return [
-            DecisionTreeClassifier(
-                maxDepth=int(round(p["tree_depth"])), minInstancesPerNode=int(round(p["min_n"])),
-                minInfoGain=float(p["cost_complexity"]), seed=seed, **common,
-            )
-        ]
+    if algorithm in ("random_forest", "decision_tree", "neural_network"):
+        return [ArrayFit(algorithm, p, seed)]
     if algorithm == "boosted_trees":
         return [
             GBTClassifier(
@@ -99,15 +95,6 @@ def model_stages(algorithm: str, params: dict | None, n_features: int, n_train:
                 seed=seed, **common,
             )
         ]
-    if algorithm == "neural_network":
-        if float(p["penalty"]) != 0.0:
-            raise ValueError("neural_network supports penalty 0 only: Spark's perceptron has no weight decay")
-        return [
-            MultilayerPerceptronClassifier(
-                layers=[n_features, int(round(p["hidden_units"])), 2], maxIter=int(round(p["epochs"])),
-                seed=seed, **common,
-            )
-        ]
     if algorithm == "polynomial_svm":
         degree = int(round(p["degree"]))
         if not 1 <= degree <= 3:

@@ -28,11 +28,11 @@ from rarewatch.operators import (
     trials,
     velocity,
 )
-from rarewatch.plans import genetic, ingest, jobs, models, selection, stacking
+from rarewatch.plans import automl, genetic, ingest, jobs, models, selection, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
 from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
-from rarewatch.sources.versioned import stored_once
+from rarewatch.sources.versioned import latest_version, stored_once
 from rarewatch.streaming import feeds
 
 
@@ -615,9 +615,30 @@ def annealing_search(spark: SparkSession, data_dir: str, max_iter: int = 2, no_i
     )
 
 
-def budgeted_automl(spark: SparkSession, data_dir: str, budget_s: float = 120.0) -> DataFrame:
-    space = tables.read_search_space(spark, data_dir)
-    return selection.budgeted_automl(training_folds(spark, data_dir), space, "rec_1800", budget_s, seed=1, max_models=8)
+def search_root(spark: SparkSession, data_dir: str) -> str:
+    """Where searches on the present state of the feed are kept, also for later sessions."""
+    return state_path(spark, f"searches/{tables.table_state(spark, data_dir, 'card_txns')}")
+
+
+def budgeted_automl(spark: SparkSession, data_dir: str, workflow: str = "rec_1800") -> DataFrame:
+    """Models of four families and two stacks of them, found within the workflow's time budget, with
+    ten-fold metrics. All models are kept by id; the leader also goes to the registry."""
+    return jobs.automl_search(training_folds(spark, data_dir), search_root(spark, data_dir), registry_root(spark, data_dir), workflow)
+
+
+def model_board_job(spark: SparkSession, data_dir: str, model_ids: list[str] | None = None) -> DataFrame:
+    """Every model of the latest budgeted search, reloaded by id: cross-validated against test PR-AUC.
+    A search is run first if there is none for the feed as it is."""
+    root = f"{search_root(spark, data_dir)}/rec_1800"
+    if latest_version(spark, root) is None:
+        budgeted_automl(spark, data_dir)
+    return automl.score_board(spark, root, split_rows(spark, data_dir)[1], list(PREDICTORS), model_ids)
+
+
+def ten_recipes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One random forest on each of ten preprocessing recipes, compared on test rows."""
+    train, test = split_rows(spark, data_dir)
+    return jobs.ten_recipes(materialize(train, "train"), test, f"{search_root(spark, data_dir)}/ten-recipes")
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -629,30 +650,23 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def holdout_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = holdout_rows(spark, data_dir)
-    mtry, trees, min_n, threshold, fitness = genetic.holdout_fitness(train, test, 5.0, 500.0, 10.0, seed=10)
-    return spark.createDataFrame(
-        [(mtry, trees, min_n, threshold, fitness)], "mtry int, trees int, min_n int, threshold double, fitness double"
-    )
+    found = genetic.Holdout(train, test, seed=10).fitness([genetic.SUGGESTION])
+    return spark.createDataFrame(found, "mtry int, trees int, min_n int, threshold double, fitness double")
 
 
-def genetic_search(spark: SparkSession, data_dir: str, population: int = 6, generations: int = 3) -> DataFrame:
-    """Genetic forest search; the default budget here is 6 individuals for 3
-    generations, the job version runs 50 for up to 20."""
+def genetic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest settings for precision at 90% recall: 50 individuals for up to 20 generations. A stopped
+    search goes on from its last finished generation."""
     train, test = holdout_rows(spark, data_dir)
-    return genetic.genetic_search(
-        spark, train, test, population, generations, 5, 10, scratch_path(spark, "genetic-log")
-    )
+    return genetic.genetic_search(spark, train, test, log_path=f"{search_root(spark, data_dir)}/genetic/generations")
 
 
 # End-to-end jobs ---------------------------------------------------------------------
 
 
 def fraud_automl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published route with small budgets (60 s and 4 models per recipe)."""
-    return jobs.fraud_automl_job(
-        spark, tables.read_card_txns(spark, data_dir), scratch_path(spark, "automl-job"), (60.0, 60.0),
-        tables.read_search_space(spark, data_dir), max_models=4,
-    )
+    """The published route from the raw feed to alert policies. A stopped job goes on from its last finished stage."""
+    return jobs.fraud_automl_job(spark, tables.read_card_txns(spark, data_dir), f"{search_root(spark, data_dir)}/automl-job")
 
 
 def anneal_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -664,9 +678,9 @@ def anneal_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genetic_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genetic route, with 6 individuals for 3 generations here."""
+    """The genetic search's best settings. A stopped job goes on from its last finished generation."""
     train, test = holdout_rows(spark, data_dir)
-    return jobs.genetic_tuning_job(spark, train, test, scratch_path(spark, "genetic-job"), 6, 3)
+    return jobs.genetic_tuning_job(spark, train, test, f"{search_root(spark, data_dir)}/genetic")
 
 
 def oversampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
