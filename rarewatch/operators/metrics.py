@@ -8,6 +8,7 @@ the range-sliced running totals of ``ordering`` rather than a per-model window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -192,16 +193,27 @@ def pr_auc(scored: DataFrame, group_cols: Sequence[str] = GROUP) -> DataFrame:
 
 
 def pr_auc_binned(scored: DataFrame, group_cols: Sequence[str] = GROUP, bins: int = 1000) -> DataFrame:
-    """Approximate PR-AUC from at most ``bins`` equal-width score bins.
+    """Approximate PR-AUC from at most ``bins`` score bins.
 
-    One partial aggregation to (group, bin) counts, then a running total over
-    at most ``bins`` rows per group.
+    Bins are cut at approximate quantiles of the positives' scores, so each holds about the same small
+    share of recall wherever the scores crowd; a score that is such a quantile has a bin of its own, so
+    a few hundred positives give the exact area. One partial aggregation gives (group, bin) counts; the
+    running total is over at most ``bins`` rows per group.
     """
-    b = F.least(F.floor(F.col("p1") * bins), F.lit(bins - 1)).cast("int")
-    counts = (
-        scored.filter(F.col("p1").isNotNull() & F.col("class").isNotNull())
-        .groupBy(*group_cols, b.alias("bin"))
-        .agg(F.count_if(F.col("class") == 1).alias("pos"), F.count_if(F.col("class") == 0).alias("neg"))
+    step = math.isqrt((bins - 1) // 2)
+    shares = [i / step**2 for i in range(step**2)]
+    valid = scored.filter(F.col("p1").isNotNull() & F.col("class").isNotNull())
+    cuts = F.percentile_approx("p1", shares, 10_000)
+    # Cuts in runs of ``step``: a score's bin takes one look at the runs' first cuts and one at a run.
+    runs = F.array(*[F.slice("_cuts", i * step + 1, step) for i in range(step)])
+    per_group = valid.filter("class = 1").groupBy(*group_cols).agg(cuts.alias("_cuts")).select(*group_cols, runs.alias("_runs"))
+    placed = valid.join(F.broadcast(per_group), list(group_cols)).withColumn("_run", F.size(F.filter("_runs", lambda r: r[0] <= F.col("p1"))))
+    passed = F.filter(F.get("_runs", F.col("_run") - 1), lambda c: c <= F.col("p1"))
+    placed = placed.withColumn("_passed", F.when(F.col("_run") > 0, passed))
+    above = F.when(F.col("p1") > F.array_max("_passed"), 1).otherwise(0)
+    place = F.when(F.col("_run") > 0, 2 * (F.col("_run") * (step + 1) + F.size("_passed")) + above).otherwise(0)
+    counts = placed.groupBy(*group_cols, place.alias("bin")).agg(
+        F.count_if(F.col("class") == 1).alias("pos"), F.count_if(F.col("class") == 0).alias("neg")
     )
     w = Window.partitionBy(*group_cols).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumns({"cum_pos": F.sum("pos").over(w), "cum_neg": F.sum("neg").over(w)})

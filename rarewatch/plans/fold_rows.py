@@ -180,8 +180,10 @@ def summed(laid: FoldRows, n: int, of_batch: Callable[[dict[str, np.ndarray]], n
 
 
 def held_out_scores(laid: FoldRows, models: list[list[Model]]) -> DataFrame:
-    """(txn_id, class, fold, scores): the scores of every real row by each model's fit without the row's
-    fold. ``models`` has a list of fits, one per fold from 0, for each model."""
+    """(txn_id, class, amount, fold, scores): the scores of every real row by each model's fit without the
+    row's fold. ``models`` has a list of fits, one per fold from 0, for each model. The amount is null
+    unless it is a predictor."""
+    amount = laid.columns.index("amount") if "amount" in laid.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,8 +195,9 @@ def held_out_scores(laid: FoldRows, models: list[list[Model]]) -> DataFrame:
                 held = rows["held"] == fold
                 for i, fits in enumerate(models):
                     scores[held, i] = predict(fits[fold], rows["x"][held])
-            columns = [*(batch.column(c) for c in ("txn_id", "class", "held")), pa.array(list(scores), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["txn_id", "class", "fold", "scores"])
+            amounts = pa.nulls(batch.num_rows, pa.float64()) if amount is None else pa.array(rows["x"][:, amount])
+            columns = [batch.column("txn_id"), batch.column("class"), amounts, batch.column("held"), pa.array(list(scores), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["txn_id", "class", "amount", "fold", "scores"])
 
     real = laid.rows.filter("held IS NOT NULL")
-    return real.mapInArrow(run, "txn_id long, class int, fold int, scores array<double>")
+    return real.mapInArrow(run, "txn_id long, class int, amount double, fold int, scores array<double>")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 from rarewatch.plans.fold_rows import FoldRows, summed
-from rarewatch.plans.predictors import Model, sigmoid
+from rarewatch.plans.predictors import Model, kernel_features, sigmoid
 
 
 def _log_loss(z: np.ndarray, y: np.ndarray) -> float:
@@ -116,15 +116,13 @@ class _Descent:
         return -q
 
 
-def fit_neural(laid: FoldRows, settings: list[dict], seed: int = 1) -> list[list[Model]]:
-    """One hidden layer of ``hidden_units`` for each setting and fold, in at most ``epochs`` steps. The fit
-    minimises the log loss summed over the rows plus ``penalty`` times the sum of squared weights."""
-    n_fits, d, scales = laid.n_fits, len(laid.columns) + 1, laid.scales
-    units = [int(s["hidden_units"]) for s in settings for _ in range(n_fits)]
-    penalty = [float(s["penalty"]) for s in settings for _ in range(n_fits)]
-    starts = {h: np.random.default_rng([seed, h]).uniform(-0.5, 0.5, (d + 1) * h + 1) for h in set(units)}
-    ways = [_Descent(starts[h], int(settings[i // n_fits]["epochs"])) for i, h in enumerate(units)]
-    width = 1 + (d + 1) * max(units) + 1
+def _minimised(laid: FoldRows, starts: list[np.ndarray], steps: list[int], penalties: list[float], part) -> list[np.ndarray]:
+    """The weights at which each model's loss over its rows plus penalty times squared weights is least.
+
+    Model i belongs to fold i modulo the number of fits; ``part(i, z, y, weights)`` gives loss and gradient of some rows."""
+    n_fits, scales = laid.n_fits, laid.scales
+    ways = [_Descent(start, n) for start, n in zip(starts, steps)]
+    width = 1 + max(map(len, starts))
     while active := [i for i, way in enumerate(ways) if not way.done]:
         trials = {i: ways[i].trial for i in active}
 
@@ -135,19 +133,68 @@ def fit_neural(laid: FoldRows, settings: list[dict], seed: int = 1) -> list[list
                 z, y = scales.scaled(rows["x"][used], fold), rows["class"][used]
                 for place, (i, trial) in enumerate(trials.items()):
                     if i % n_fits == fold:
-                        hidden, last = trial[: d * units[i]].reshape(d, -1), trial[d * units[i] :]
-                        u = sigmoid(z @ hidden)
-                        eta = u @ last[:-1] + last[-1]
-                        error = sigmoid(eta) - y
-                        back = z.T @ (error[:, None] * last[:-1] * u * (1 - u))
-                        out[place, : len(trial) + 1] = np.concatenate([[_log_loss(eta, y)], back.ravel(), error @ u, [error.sum()]])
+                        loss, gradient = part(i, z, y, trial)
+                        out[place, : len(trial) + 1] = np.concatenate([[loss], gradient])
             return out
 
         for i, sums in zip(active, summed(laid, len(active), of_batch)):
             w = trials[i]
-            ways[i].feed(sums[0] + penalty[i] * (w @ w), sums[1 : len(w) + 1] + 2 * penalty[i] * w)
+            ways[i].feed(sums[0] + penalties[i] * (w @ w), sums[1 : len(w) + 1] + 2 * penalties[i] * w)
+    return [way.point for way in ways]
+
+
+def fit_neural(laid: FoldRows, settings: list[dict], seed: int = 1) -> list[list[Model]]:
+    """One hidden layer of ``hidden_units`` for each setting and fold, in at most ``epochs`` steps. The fit
+    minimises the log loss summed over the rows plus ``penalty`` times the sum of squared weights."""
+    n_fits, d = laid.n_fits, len(laid.columns) + 1
+    units = [int(s["hidden_units"]) for s in settings for _ in range(n_fits)]
+
+    def part(i, z, y, weights):
+        hidden, last = weights[: d * units[i]].reshape(d, -1), weights[d * units[i] :]
+        u = sigmoid(z @ hidden)
+        eta = u @ last[:-1] + last[-1]
+        error = sigmoid(eta) - y
+        back = z.T @ (error[:, None] * last[:-1] * u * (1 - u))
+        return _log_loss(eta, y), np.concatenate([back.ravel(), error @ u, [error.sum()]])
+
+    starts = {h: np.random.default_rng([seed, h]).uniform(-0.5, 0.5, (d + 1) * h + 1) for h in set(units)}
+    each = [s for s in settings for _ in range(n_fits)]
+    found = _minimised(laid, [starts[h] for h in units], [int(s["epochs"]) for s in each], [float(s["penalty"]) for s in each], part)
+    models = []
+    for i, (h, weights) in enumerate(zip(units, found)):
+        hidden = laid.scales.in_own_units(weights[: d * h].reshape(d, h), i % n_fits)
+        models.append({"kind": "neural", "hidden": hidden, "out": weights[d * h :]})
+    return [models[i : i + n_fits] for i in range(0, len(models), n_fits)]
+
+
+def fit_polynomial_svm(laid: FoldRows, settings: list[dict], max_steps: int = 100) -> list[list[Model]]:
+    """A support vector classifier with the kernel (``scale_factor`` x·y + 1) ** ``degree`` for each setting and fold.
+
+    It is linear in the kernel's own features. ``cost`` weighs the squared hinge loss against half the squared
+    weights. A logistic curve, fitted to the training rows' margins, turns margins into probabilities."""
+    n_fits = laid.n_fits
+    each = [{k: float(v) for k, v in s.items()} for s in settings for _ in range(n_fits)]
+    kernels = [(int(round(s["degree"])), s["scale_factor"]) for s in each]
+
+    def hinge(i, z, y, weights):
+        phi, sign = kernel_features(z[:, :-1], *kernels[i]), 2 * y - 1
+        short = np.maximum(0, 1 - sign * (phi @ weights))
+        return each[i]["cost"] * (short @ short), -2 * each[i]["cost"] * ((sign * short) @ phi)
+
+    sizes = [kernel_features(np.zeros((1, len(laid.columns))), *k).shape[1] for k in kernels]
+    found = _minimised(laid, [np.zeros(n) for n in sizes], [max_steps] * len(each), [0.5] * len(each), hinge)
+
+    def curve(i, z, y, line):
+        margin = kernel_features(z[:, :-1], *kernels[i]) @ found[i]
+        eta = line[0] * margin + line[1]
+        error = sigmoid(eta) - y
+        return _log_loss(eta, y), np.array([error @ margin, error.sum()])
+
+    lines = _minimised(laid, [np.array([1.0, 0.0]) for _ in each], [50] * len(each), [1e-6] * len(each), curve)
     models = []
-    for i, (h, way) in enumerate(zip(units, ways)):
-        hidden = scales.in_own_units(way.point[: d * h].reshape(d, h), i % n_fits)
-        models.append({"kind": "neural", "hidden": hidden, "out": way.point[d * h :]})
+    for i, (weights, line) in enumerate(zip(found, lines)):
+        fold, (degree, scale) = i % n_fits, kernels[i]
+        sd = np.where(laid.scales.kept[fold], laid.scales.sd[fold], np.inf)
+        shape = {"degree": np.array(degree), "scale": np.array(scale), "mean": laid.scales.mean[fold], "sd": sd}
+        models.append({"kind": "svm", "weights": weights, "line": line, **shape})
     return [models[i : i + n_fits] for i in range(0, len(models), n_fits)]

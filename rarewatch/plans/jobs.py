@@ -1,5 +1,5 @@
-"""End-to-end jobs: the published AutoML route, the annealing route, the
-genetic route, and the with/without oversampling comparison.
+"""End-to-end jobs: the published AutoML route, the genetic route, and comparisons of recipes and of
+training with and without oversampling.
 
 Each stage writes its result under the job's folder and the job skips a stage
 whose output is already committed, so a stopped job resumes from the last
@@ -8,19 +8,23 @@ finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.config import materialize
-from rarewatch.operators import cleaning, metrics, rebalancing, splitting, thresholds, trials
+from rarewatch.operators import cleaning, metrics, rebalancing, splitting, thresholds
 from rarewatch.operators.cost import loss_at_threshold
 from rarewatch.plans import automl, genetic, models, recipes, selection
+from rarewatch.plans.fold_rows import single_fit_rows
 from rarewatch.plans.predictors import ScoringModel
-from rarewatch.sources import exports, registry
+from rarewatch.plans.side_by_side import fit_models, score_arrays
+from rarewatch.sources import registry
 from rarewatch.sources.schemas import PREDICTORS
 from rarewatch.sources.versioned import commit, latest_version, read_version, write_table
 
@@ -97,24 +101,6 @@ def ten_recipes(train: DataFrame, test: DataFrame, root: str, algorithm: str = "
     return facts.join(metrics.pr_auc(scored, ["recipe"]), "recipe").join(at_recall, "recipe")
 
 
-def anneal_tuning_job(
-    spark: SparkSession, train_folds: DataFrame, space: DataFrame, root: str, workflows, max_iter: int = 30,
-    no_improve: int = 10,
-) -> DataFrame:
-    """Annealing over the workflows, summarised and ranked on PR-AUC, leaderboard exported as CSV."""
-    log = selection.annealing_search(train_folds, space, workflows, max_iter, no_improve, 31, f"{root}/trials")
-    T = log.select(
-        F.lit(0).cast("long").alias("trial_id"), F.lit("anneal").alias("run_id"), F.lit("anneal").alias("search"),
-        "workflow", "model_id", "algorithm", "iteration", "params", "fold", "metric", "value",
-        F.lit(0.0).alias("elapsed_s"), F.current_timestamp().alias("logged_ts"),
-    )
-    summary = trials.model_summary(T).filter(F.col("metric") == "pr_auc")
-    ranked = trials._ranked(summary.withColumn("run_id", F.lit("anneal")))
-    board = ranked.select("rank", "workflow", "model_id", "algorithm", "mean", "std_err")
-    exports.write_csv(board, f"{root}/leaderboard")
-    return board
-
-
 def genetic_tuning_job(
     spark: SparkSession, train: DataFrame, test: DataFrame, root: str, population: int = 50, generations: int = 20
 ) -> DataFrame:
@@ -130,31 +116,27 @@ def genetic_tuning_job(
     )
 
 
-def oversampling_comparison(
-    spark: SparkSession, train_folds: DataFrame, test: DataFrame, algorithms=("logistic_regression", "decision_tree")
-) -> DataFrame:
-    """The same families fitted with the plain and the oversampled recipe, judged
-    on test rows: PR-AUC, precision and recall at the point nearest 90% recall,
-    and money lost at the least-loss cut-off chosen on training rows."""
-    rows = []
+FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees", "neural_network", "polynomial_svm")
+
+
+def oversampling_comparison(train_folds: DataFrame, test: DataFrame, root: str, algorithms: Sequence[str] = FAMILIES) -> DataFrame:
+    """The same families fitted with the plain and the oversampled recipe, judged on test rows: PR-AUC,
+    precision and recall at the point nearest 90% recall, and money lost at the least-loss cut-off chosen
+    on training rows. All families of a recipe are fitted together. Test scores and result are kept under ``root``."""
+    spark, trained, tested = train_folds.sparkSession, [], []
     whole = train_folds.withColumn("fold", F.lit(0))
     for recipe, kind in (("basic", "basic"), ("oversampled", "oversampled")):
         prepared = selection.prepare_fold(whole, -1, kind)
-        for algorithm in algorithms:
-            model = models.fit_on_prepared(
-                models.assemble_prepared(prepared.recipe, prepared.train), prepared.recipe, algorithm, None
-            )
-            name = f"{recipe}|{algorithm}"
-            tr = models.probability_of_fraud(model, train_folds.drop("fold")).withColumn("model_name", F.lit(name))
-            te = models.probability_of_fraud(model, test).withColumn("model_name", F.lit(name))
-            rows.append((tr, te))
-    train_scores = rows[0][0]
-    test_scores = rows[0][1]
-    for tr, te in rows[1:]:
-        train_scores = train_scores.unionByName(tr)
-        test_scores = test_scores.unionByName(te)
-    test_scores = materialize(test_scores.select("txn_id", "model_name", "class", "amount", "p1"), "cmp-test")
-    train_scores = materialize(train_scores.select("txn_id", "model_name", "class", "amount", "p1"), "cmp-train")
+        ready = models.assemble_prepared(prepared.recipe, prepared.train)
+        laid = single_fit_rows(ready, vector_to_array(models.FEATURES), F.col("class"))
+        fits = fit_models(laid, [(a, models.settings(a)) for a in algorithms])
+        named = {f"{recipe}|{a}": f[0] for a, f in zip(algorithms, fits)}
+        for rows, parts in ((train_folds, trained), (test, tested)):
+            x = vector_to_array(prepared.recipe.stages[-1].getOutputCol())
+            scored = prepared.recipe.transform(rows).select("txn_id", "class", "amount", x.alias("x"))
+            parts.append(score_arrays(scored, F.col("x"), named).withColumnRenamed("model_id", "model_name"))
+    test_scores = write_table(root, "test_scores", reduce(DataFrame.unionByName, tested), (latest_version(spark, root) or 0) + 1)
+    train_scores = materialize(reduce(DataFrame.unionByName, trained), "cmp-train")
     auc = metrics.pr_auc(test_scores)
     par = metrics.precision_at_recall(test_scores, 0.9).select(
         "model_name", F.col("precision").alias("precision_at_recall"), "recall", "threshold"
@@ -163,7 +145,11 @@ def oversampling_comparison(
     loss = test_scores.join(F.broadcast(least), "model_name")
     lost = loss_at_threshold(loss, "_t").select("model_name", "loss")
     out = auc.join(par, "model_name").join(lost, "model_name")
-    return out.select(
+    out = out.select(
         F.split("model_name", r"\|")[0].alias("recipe"), F.split("model_name", r"\|")[1].alias("algorithm"),
         "pr_auc", "precision_at_recall", "recall", "threshold", "loss",
     )
+    version = (latest_version(spark, root) or 0) + 1
+    out = write_table(root, "comparison", out, version)
+    commit(spark, root, version)
+    return out

@@ -11,24 +11,21 @@ Families and their settings (bounds come from the search space):
   decision_tree        tree_depth, min_n, cost_complexity   pruned at its weakest links
   boosted_trees        mtry, trees, tree_depth, learn_rate, min_n, loss_reduction
   neural_network       hidden_units, penalty, epochs
-  polynomial_svm       cost, degree, scale_factor      explicit polynomial map,
-                       linear SVM and a logistic (Platt) calibration of its margin
+  polynomial_svm       cost, degree, scale_factor      linear in the kernel's features, with a
+                       logistic (Platt) calibration of its margin
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
 )
-from pyspark.ml.feature import ElementwiseProduct, PolynomialExpansion, StandardScaler, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +81,7 @@ def model_stages(algorithm: str, params: dict | None, n_features: int, n_train:
                 standardization=False, **common,
             )
         ]
-    if algorithm in ("random_forest", "decision_tree", "neural_network"):
+    if algorithm in ("random_forest", "decision_tree", "neural_network", "polynomial_svm"):
         return [ArrayFit(algorithm, p, seed)]
     if algorithm == "boosted_trees":
         return [
@@ -95,21 +92,6 @@ def model_stages(algorithm: str, params: dict | None, n_features: int, n_train:
                 seed=seed, **common,
             )
         ]
-    if algorithm == "polynomial_svm":
-        degree = int(round(p["degree"]))
-        if not 1 <= degree <= 3:
-            raise ValueError("polynomial_svm degree must be 1 to 3")
-        scale = math.sqrt(float(p["scale_factor"]))
-        return [
-            ElementwiseProduct(scalingVec=Vectors.dense([scale] * n_features), inputCol=FEATURES, outputCol="_scaled"),
-            PolynomialExpansion(degree=degree, inputCol="_scaled", outputCol="_poly"),
-            LinearSVC(
-                featuresCol="_poly", labelCol=LABEL, regParam=1.0 / (max(n_train, 1) * float(p["cost"])),
-                standardization=False, rawPredictionCol="_svm_raw", predictionCol="_svm_pred", maxIter=100,
-            ),
-            VectorSlicer(inputCol="_svm_raw", outputCol="_margin", indices=[1]),
-            LogisticRegression(featuresCol="_margin", labelCol=LABEL, regParam=0.0),
-        ]
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 

@@ -6,6 +6,7 @@ reads each row once however many members it has.
 
   linear   weights, bias
   neural   hidden (predictors + 1, units), out (units + 1)
+  svm      weights of a polynomial kernel's features, and the line from margins to log odds
   votes    trees, each voting 0 or 1        sums   trees whose leaves add up to log odds, from a bias
   stack    weights, bias over the members' scores; members under "0/", "1/", …
 """
@@ -13,7 +14,10 @@ reads each row once however many members it has.
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -31,6 +35,19 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
 
 
+def kernel_features(x: np.ndarray, degree: int, scale: float) -> np.ndarray:
+    """Features whose products are the polynomial kernel (scale x·y + 1) ** degree.
+
+    They are the monomials of that degree in x and 1, each times the root of how often it comes up."""
+    parts = np.column_stack([np.sqrt(scale) * x, np.ones(len(x))])
+    factors = list(combinations_with_replacement(range(parts.shape[1]), degree))
+    often = [math.factorial(degree) / math.prod(math.factorial(n) for n in Counter(f).values()) for f in factors]
+    out = np.sqrt(often) * parts[:, [f[0] for f in factors]]
+    for i in range(1, degree):
+        out *= parts[:, [f[i] for f in factors]]
+    return out
+
+
 def _leaves(model: Model, x: np.ndarray) -> Iterator[np.ndarray]:
     """The value of every tree's leaf for some rows at a time."""
     roots = model["roots"].astype(np.int64)
@@ -74,6 +91,9 @@ def predict(model: Model, x: np.ndarray) -> np.ndarray:
     if kind == "neural":
         units = sigmoid(x @ model["hidden"][:-1] + model["hidden"][-1])
         return sigmoid(units @ model["out"][:-1] + model["out"][-1])
+    if kind == "svm":
+        phi = kernel_features((x - model["mean"]) / model["sd"], int(model["degree"]), float(model["scale"]))
+        return sigmoid(model["line"][0] * (phi @ model["weights"]) + model["line"][1])
     if kind == "votes":
         return np.concatenate([v.mean(axis=1) for v in _leaves(model, x)])
     if kind == "sums":

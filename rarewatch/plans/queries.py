@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from rarewatch.operators import (
     trials,
     velocity,
 )
-from rarewatch.plans import automl, genetic, ingest, jobs, models, selection, stacking
+from rarewatch.plans import annealing, automl, genetic, ingest, jobs, models, selection, stacking
 from rarewatch.plans.naive_bayes import kernel_naive_bayes
+from rarewatch.plans.predictors import ScoringModel
 from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
 from rarewatch.sources.versioned import latest_version, stored_once
@@ -319,8 +321,11 @@ def prepared_split(spark: SparkSession, data_dir: str):
 
 
 def recipe_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """rec_1800: near-zero-variance filter and scaling fitted on training rows, applied to all."""
-    return prepared_split(spark, data_dir)[1]
+    """rec_1800: near-zero-variance filter and scaling fitted on training rows, applied to all. The fitted
+    recipe goes to the registry, to prepare new rows the same way."""
+    recipe, prepared = prepared_split(spark, data_dir)
+    registry.save(spark, registry_root(spark, data_dir), "recipe_prepare", recipe, len(features.recipe_columns(recipe)))
+    return prepared
 
 
 # Neighbours and rebalancing ------------------------------------------------------
@@ -430,11 +435,10 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = split_rows(spark, data_dir)
-    folds = splitting.stratified_kfold(train.select("txn_id", "class"), 10, "fold:42").select("txn_id", "fold")
-    train = materialize(train.join(folds, "txn_id"), "train-folds")
-    full, meta, names = stacking.fit_stack(train)
-    return stacking.score_stack(full, meta, names, test)
+    """Fit a stack of four families, save it to the registry as one model, and score the test rows."""
+    model = stacking.fit_stack(training_folds(spark, data_dir))
+    registry.save(spark, registry_root(spark, data_dir), "stacked_ensemble", model, len(PREDICTORS))
+    return models.probability_of_fraud(model, split_rows(spark, data_dir)[1]).select("txn_id", "class", "p1", "prediction")
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -598,23 +602,6 @@ def workflow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.workflow_comparison(training_folds(spark, data_dir))
 
 
-ANNEAL_WORKFLOWS = [
-    (f"{recipe}_{algorithm}", kind, algorithm)
-    for recipe, kind in selection.RECIPES.items()
-    for algorithm in selection.COMPARISON_FAMILIES
-]
-
-
-def annealing_search(spark: SparkSession, data_dir: str, max_iter: int = 2, no_improve: int = 10) -> DataFrame:
-    """Annealing over the ten workflows. The default budget here is two
-    iterations after the start; the job version runs the full 30 / 10."""
-    space = tables.read_search_space(spark, data_dir)
-    return selection.annealing_search(
-        training_folds(spark, data_dir), space, ANNEAL_WORKFLOWS, max_iter, no_improve, 31,
-        scratch_path(spark, "anneal-log"),
-    )
-
-
 def search_root(spark: SparkSession, data_dir: str) -> str:
     """Where searches on the present state of the feed are kept, also for later sessions."""
     return state_path(spark, f"searches/{tables.table_state(spark, data_dir, 'card_txns')}")
@@ -635,6 +622,16 @@ def model_board_job(spark: SparkSession, data_dir: str, model_ids: list[str] | N
     return automl.score_board(spark, root, split_rows(spark, data_dir)[1], list(PREDICTORS), model_ids)
 
 
+def objective_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A decision tree tuned for PR-AUC, for precision at 90% recall and for least loss, compared on test rows."""
+    root = f"{search_root(spark, data_dir)}/objectives"
+    train, test = training_folds(spark, data_dir), split_rows(spark, data_dir)[1]
+    found, winners = annealing.compare_objectives(train, test, tables.read_search_space(spark, data_dir), f"{root}/trials")
+    for name, model in winners.items():
+        registry.save(spark, registry_root(spark, data_dir), f"best_{name}", PipelineModel([ScoringModel(model, list(PREDICTORS))]), len(PREDICTORS))
+    return found
+
+
 def ten_recipes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random forest on each of ten preprocessing recipes, compared on test rows."""
     train, test = split_rows(spark, data_dir)
@@ -669,14 +666,6 @@ def fraud_automl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fraud_automl_job(spark, tables.read_card_txns(spark, data_dir), f"{search_root(spark, data_dir)}/automl-job")
 
 
-def anneal_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annealing route over the ten workflows, with a two-iteration budget here."""
-    return jobs.anneal_tuning_job(
-        spark, training_folds(spark, data_dir), tables.read_search_space(spark, data_dir),
-        scratch_path(spark, "anneal-job"), ANNEAL_WORKFLOWS, max_iter=2,
-    )
-
-
 def genetic_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genetic search's best settings. A stopped job goes on from its last finished generation."""
     train, test = holdout_rows(spark, data_dir)
@@ -684,5 +673,6 @@ def genetic_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversampling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six model families with and without oversampling, compared on test rows."""
     _, test = split_rows(spark, data_dir)
-    return jobs.oversampling_comparison(spark, training_folds(spark, data_dir), test)
+    return jobs.oversampling_comparison(training_folds(spark, data_dir), test, f"{search_root(spark, data_dir)}/oversampling")

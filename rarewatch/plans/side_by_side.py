@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.plans import gradient_fits, tree_fits
@@ -24,6 +24,7 @@ def fit_models(laid: FoldRows, models: list[tuple[str, dict]], seed: int = 1) ->
     families = {
         "linear": ([i for i, (a, _) in enumerate(models) if a == "logistic_regression"], lambda m: gradient_fits.fit_linear(laid, [p for _, p in m])),
         "neural": ([i for i, (a, _) in enumerate(models) if a == "neural_network"], lambda m: gradient_fits.fit_neural(laid, [p for _, p in m], seed)),
+        "svm": ([i for i, (a, _) in enumerate(models) if a == "polynomial_svm"], lambda m: gradient_fits.fit_polynomial_svm(laid, [p for _, p in m])),
         "trees": ([i for i, (a, _) in enumerate(models) if a in TREES], lambda m: tree_fits.fit_trees(laid, m, seed)),
     }
     known = sum((places for places, _ in families.values()), [])
@@ -38,8 +39,9 @@ def fit_models(laid: FoldRows, models: list[tuple[str, dict]], seed: int = 1) ->
     return out
 
 
-def score_rows(rows: DataFrame, columns: list[str], models: dict[str, Model], keep: tuple[str, ...] = ("txn_id", "class", "amount")) -> DataFrame:
-    """Long scores (``keep``, model_id, p1); every row is read once for all models."""
+def score_arrays(rows: DataFrame, x: Column, models: dict[str, Model], keep: Sequence[str] = ("txn_id", "class", "amount")) -> DataFrame:
+    """Long scores (``keep``, model_id, p1) of rows whose predictors are the array ``x``; every row is
+    read once for all models."""
     names = list(models)
 
     @F.pandas_udf("array<double>")
@@ -48,6 +50,10 @@ def score_rows(rows: DataFrame, columns: list[str], models: dict[str, Model], ke
             x = as_matrix(batch)
             yield pd.Series(list(np.column_stack([predict(models[n], x) for n in names])))
 
-    x = F.array(*[F.col(c).cast("double") for c in columns])
     scored = rows.select(*keep, F.posexplode(scores(x)).alias("i", "p1"))
     return scored.select(*keep, F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1).alias("model_id"), "p1")
+
+
+def score_rows(rows: DataFrame, columns: list[str], models: dict[str, Model], keep: Sequence[str] = ("txn_id", "class", "amount")) -> DataFrame:
+    """``score_arrays`` of predictors in columns of their own."""
+    return score_arrays(rows, F.array(*[F.col(c).cast("double") for c in columns]), models, keep)

@@ -1,70 +1,32 @@
 """Stacked ensemble: a logistic regression on base models' out-of-fold scores.
 
-Each base workflow is fitted once per cross-validation fold on the other
-folds' rows and scores its held-out fold, so every training row gets scores
-from models that never saw it. The second level is fitted on those scores;
-for new rows the base workflows are refitted on all training rows. Fold fits
-are submitted concurrently: Spark runs the jobs side by side.
+Base models are fitted side by side for all folds, so every training row gets scores from models that
+never saw it. The second level is fitted on those scores. The stack joins it to the base models fitted
+on all training rows, and is stored and applied as one model.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.plans import models
-
-BASE = {
-    "logistic_regression": {},
-    "decision_tree": {},
-    "random_forest": {"trees": 100, "tree_depth": 8},
-}
-
-
-def _scores(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    return models.probability_of_fraud(model, rows).select("txn_id", F.lit(name).alias("base"), "p1")
-
-
-def _wide(long: DataFrame, names) -> DataFrame:
-    return long.groupBy("txn_id").pivot("base", list(names)).agg(F.first("p1"))
-
-
-def fit_stack(train: DataFrame, base: dict | None = None, seed: int = 1, workers: int = 4):
-    """Fit the stack on training rows carrying ``fold``; returns (base models, meta model, names)."""
-    base = base or BASE
-    names = sorted(base)
-    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
-
-    def out_of_fold(job):
-        name, fold = job
-        fitted = models.fit_workflow(train.filter(F.col("fold") != fold), name, base[name], seed)
-        return _scores(fitted, train.filter(F.col("fold") == fold), name)
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        parts = list(pool.map(out_of_fold, [(n, f) for n in names for f in folds]))
-        full = dict(zip(names, pool.map(lambda n: models.fit_workflow(train, n, base[n], seed), names)))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    level_one = _wide(oof, names).join(train.select("txn_id", "class"), "txn_id")
-    meta = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=names, outputCol="_stack_features"),
-            LogisticRegression(featuresCol="_stack_features", labelCol=models.LABEL, regParam=0.0),
-        ]
-    ).fit(models.with_label(level_one))
-    return full, meta, names
-
-
-def score_stack(full: dict, meta: PipelineModel, names, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
-    parts = [_scores(full[n], rows, n) for n in names]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = _wide(long, names).join(rows.select("txn_id", "class"), "txn_id")
-    return models.probability_of_fraud(meta, wide, threshold).select("txn_id", "class", "p1", "prediction")
+from rarewatch.plans.fold_rows import fold_rows, held_out_scores, single_fit_rows
+from rarewatch.plans.gradient_fits import fit_linear
+from rarewatch.plans.predictors import ScoringModel, stack
+from rarewatch.plans.side_by_side import fit_models
+from rarewatch.sources.schemas import PREDICTORS
+
+BASE = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees")
+
+
+def fit_stack(train: DataFrame, base: dict[str, dict] | None = None, seed: int = 1) -> PipelineModel:
+    """Fit the stack on training rows with ``fold``; ``base`` gives families and settings (defaults of ``BASE`` if none)."""
+    chosen = [(a, models.settings(a, p)) for a, p in (base or dict.fromkeys(BASE)).items()]
+    laid = fold_rows(train, PREDICTORS)
+    fits = fit_models(laid, chosen, seed)
+    level_two = single_fit_rows(held_out_scores(laid, fits), F.col("scores"), F.col("class"))
+    top = fit_linear(level_two, [{"penalty": 1e-4, "mixture": 0.0}])[0][0]
+    whole = stack([f[0] for f in fits], top["weights"], top["bias"])
+    return PipelineModel([ScoringModel(whole, list(PREDICTORS))])

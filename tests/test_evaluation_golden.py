@@ -1,5 +1,7 @@
 """Hand-sized goldens for the metric, threshold and cost operators."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,16 @@ def test_grid_buckets_match_direct_comparison(spark):
 def test_recall_never_rises_with_threshold(ten):
     recalls = [r["recall"] for r in thresholds.threshold_sweep(ten).orderBy("idx").collect()]
     assert all(a >= b for a, b in zip(recalls, recalls[1:]))
+
+
+def test_binned_area_where_scores_crowd_near_zero(spark):
+    draw = np.random.default_rng(4)
+    label = (draw.random(20_000) < 0.02).astype(int)
+    p1 = np.clip(draw.gamma(2, 1e-4, 20_000) * (1 + 4 * label), 0, 1)
+    rows = spark.createDataFrame(pd.DataFrame({"model_name": "m", "class": label, "p1": p1}))
+    exact, binned = metrics.pr_auc(rows).first()["pr_auc"], metrics.pr_auc_binned(rows).first()["pr_auc"]
+    assert abs(exact - binned) < 0.005
+    few = rows.limit(5_000)
+    assert abs(metrics.pr_auc(few).first()["pr_auc"] - metrics.pr_auc_binned(few).first()["pr_auc"]) < 1e-9
+    none = metrics.pr_auc_binned(rows.withColumn("class", F.lit(0))).first()
+    assert none["pr_auc"] is None

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarewatch.plans import fold_rows, gradient_fits, models, tree_fits
-from rarewatch.plans.predictors import ScoringModel, predict, sigmoid, stack
+from rarewatch.plans.predictors import ScoringModel, kernel_features, predict, sigmoid, stack
 from rarewatch.plans.side_by_side import fit_models, score_rows
 
 COLUMNS = ["a", "b", "c"]
@@ -83,6 +83,13 @@ def test_trees_have_enough_rows_and_beat_chance(laid):
     assert len(shares) > 2 and sizes.min() >= 20
 
 
+def test_kernel_features_multiply_to_the_kernel():
+    x, y = np.random.default_rng(1).normal(size=(2, 6, 4))
+    for degree in (1, 2, 3):
+        products = (kernel_features(x, degree, 0.3) * kernel_features(y, degree, 0.3)).sum(axis=1)
+        assert np.allclose(products, (0.3 * (x * y).sum(axis=1) + 1) ** degree)
+
+
 def test_weakest_links_go_first():
     # Root (10 errors) -> left leaf (0), right node (4) -> leaves (1) and (2). The lower split saves 1
     # error for a leaf; the whole tree saves 7 for two.

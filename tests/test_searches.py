@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rarewatch.plans import automl, genetic, models, queries, recipes
+from rarewatch.plans import annealing, automl, genetic, models, queries, recipes
+from rarewatch.plans.objectives import LEAST_LOSS, Objective
 from rarewatch.sources.schemas import PREDICTORS
 
 
@@ -66,3 +67,22 @@ def test_genetic_search_stops_and_resumes(spark, folds, test_rows, tmp_path, mon
     assert best == sorted(best)
     gains = [i for i in range(len(best)) if i == 0 or best[i] > best[i - 1]]
     assert len(best) == min(8, gains[-1] + 3)
+
+
+def test_a_callers_objective_picks_the_winner_and_a_restart_repeats_nothing(spark, folds, test_rows, sf001, tmp_path, monkeypatch):
+    space = spark.read.parquet(f"{sf001}/search_space.parquet")
+    # Few leaves: the number of distinct scores, less being better.
+    fewest = Objective("fewest_scores", lambda rows, keys: rows.groupBy(*keys).agg(F.countDistinct("p1").cast("double").alias("value")), False)
+    log = str(tmp_path / "trials")
+    limits = {"objectives": (fewest, LEAST_LOSS), "max_iter": 4, "no_improve": 2}
+    found, winners = annealing.compare_objectives(folds, test_rows, space, log, **limits)
+    rows = {r.objective: r for r in found.collect()}
+    trials = spark.read.parquet(log).groupBy("chain", "iteration").agg(F.avg("value").alias("value"), F.count("*").alias("n")).collect()
+    assert all(t.n == 10 for t in trials)
+    for name in rows:
+        assert rows[name].cv_value == pytest.approx(min(t.value for t in trials if t.chain == name))
+    assert len(winners["fewest_scores"]["feature"]) <= len(winners["loss"]["feature"])
+    fits = []
+    monkeypatch.setattr(annealing, "held_out_scores", lambda *a: fits.append(a))
+    again, _ = annealing.compare_objectives(folds, test_rows, space, log, **limits)
+    assert not fits and {r.objective: r.params for r in again.collect()} == {name: r.params for name, r in rows.items()}
