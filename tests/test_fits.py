@@ -116,7 +116,9 @@ def test_a_stored_stack_scores_alike(spark, train, laid, tmp_path):
 
 
 def test_no_fit_sees_its_own_fold(train, laid):
-    changed = fold_rows.fold_rows(train.withColumns({"class": F.when(F.col("fold") == 2, 1 - F.col("class")).otherwise(F.col("class")), "a": F.when(F.col("fold") == 2, F.col("a") * 9).otherwise(F.col("a"))}), COLUMNS)
+    second = F.col("fold") == 2
+    other = {"class": F.when(second, 1 - F.col("class")).otherwise(F.col("class")), "a": F.when(second, F.col("a") * 9).otherwise(F.col("a"))}
+    changed = fold_rows.fold_rows(train.withColumns(other), COLUMNS)
     drawn = [
         ("logistic_regression", {"penalty": 0.01, "mixture": 0.5}),
         ("neural_network", {"hidden_units": 2, "penalty": 0.1, "epochs": 10}),
