@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +48,14 @@ class Scales:
 
 @dataclass
 class FoldRows:
-    """``rows`` (txn_id, class, held, fits, x), how many there are, and what the recipe learned."""
+    """``rows`` (txn_id, class, held, fits, x), how many there are, and what the recipe learned.
+    ``shared`` keeps what several fits of a family have in common."""
 
     rows: DataFrame
     n_rows: int
     columns: list[str]
     scales: Scales
+    shared: dict = field(default_factory=dict)
 
     @property
     def n_fits(self) -> int:
@@ -82,9 +85,9 @@ def _kept(train: DataFrame, columns: Sequence[str], n_folds: int) -> np.ndarray:
     return kept
 
 
-def fold_rows(train: DataFrame, columns: Sequence[str] = PREDICTORS, oversampled: bool = False) -> FoldRows:
+def fold_rows(train: DataFrame, columns: Sequence[str] = PREDICTORS, oversampled: bool = False, smote: bool = False) -> FoldRows:
     """Lay out training rows with ``fold`` from 1 to n. ``oversampled`` adds borderline SMOTE rows to, and
-    removes Tomek links from, the rows that each fold's models train on."""
+    removes Tomek links from, the rows that each fold's models train on; ``smote`` only adds plain SMOTE rows."""
     columns = list(columns)
     averages, spreads = [F.avg(c) for c in columns], [F.var_pop(c) for c in columns]
     moments = train.groupBy("fold").agg(F.count("*").alias("n"), F.array(*averages).alias("m"), F.array(*spreads).alias("v"))
@@ -104,6 +107,8 @@ def fold_rows(train: DataFrame, columns: Sequence[str] = PREDICTORS, oversampled
     laid = FoldRows(rows, sum(p[0] for p in parts.values()), columns, Scales(mean, np.where(sd > 0, sd, 1.0), kept))
     if oversampled:
         laid.rows = _resampled(laid)
+    elif smote:
+        laid.rows = _with_smote(laid)
     # In a fixed order and place, so that sums over rows come out alike whenever they are repeated.
     placed = laid.rows.repartition(num_slices(train.sparkSession), "txn_id").sortWithinPartitions("txn_id")
     laid.rows = materialize(placed, "fold-rows")
@@ -120,6 +125,19 @@ def single_fit_rows(rows: DataFrame, x: Column, label: Column) -> FoldRows:
     return FoldRows(laid, size["n"], columns, Scales(0 * one, one, one > 0))
 
 
+def _with_smote(laid: FoldRows) -> DataFrame:
+    rows = materialize(laid.rows, "fold-rows-plain")
+    wide = rows.select("txn_id", "class", "fits", *[F.col("x")[i].alias(c) for i, c in enumerate(laid.columns)])
+
+    def synthetic(fit: int) -> DataFrame:
+        made = rebalancing.smote(wide.filter(F.getbit("fits", F.lit(fit)) == 1), laid.columns)
+        fits, x = F.lit(1 << fit).cast("long").alias("fits"), F.array(*laid.columns).alias("x")
+        return materialize(made.select(F.col("synthetic_id").alias("txn_id"), "class", F.lit(None).cast("int").alias("held"), fits, x), f"fold{fit}-smote")
+
+    with ThreadPoolExecutor(4) as pool:
+        return reduce(DataFrame.unionByName, pool.map(synthetic, range(laid.n_fits)), rows)
+
+
 def _resampled(laid: FoldRows) -> DataFrame:
     rows = materialize(laid.rows, "fold-rows-plain")
 

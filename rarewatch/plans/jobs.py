@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.config import materialize
-from rarewatch.operators import cleaning, metrics, rebalancing, splitting, thresholds
+from rarewatch.operators import cleaning, metrics, rebalancing, splitting, thresholds, trials
 from rarewatch.operators.cost import loss_at_threshold
 from rarewatch.plans import automl, genetic, models, recipes, selection
 from rarewatch.plans.fold_rows import single_fit_rows
@@ -26,6 +26,7 @@ from rarewatch.plans.predictors import ScoringModel
 from rarewatch.plans.side_by_side import fit_models, score_arrays
 from rarewatch.sources import registry
 from rarewatch.sources.schemas import PREDICTORS
+from rarewatch.sources.tables import write_csv
 from rarewatch.sources.versioned import commit, latest_version, read_version, write_table
 
 
@@ -116,6 +117,15 @@ def genetic_tuning_job(
     )
 
 
+def anneal_tuning_job(found: DataFrame, out_dir: str) -> DataFrame:
+    """Rank a search's configurations by their mean PR-AUC over the folds, and write the ranking as CSV."""
+    summary = trials.model_summary(found.withColumns({"run_id": F.lit("annealing"), "search": F.lit("annealing")}).filter("metric = 'pr_auc'"))
+    ranked = trials.leaderboard(summary).select("rank", "model_id")
+    board = materialize(ranked.join(summary, "model_id").select("rank", "workflow", "model_id", "algorithm", "mean", "std_err"), "leaderboard")
+    write_csv(board.orderBy("rank"), out_dir)
+    return board
+
+
 FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "boosted_trees", "neural_network", "polynomial_svm")
 
 

@@ -39,6 +39,7 @@ FEATURES = "features"
 LABEL = "class_label"
 
 DEFAULTS = {
+    "naive_bayes": {"smoothness": 1.0, "laplace": 0.0},
     "logistic_regression": {"penalty": 1e-4, "mixture": 0.5},
     "random_forest": {"mtry": 5, "trees": 500, "min_n": 10},
     "decision_tree": {"tree_depth": 8, "min_n": 10, "cost_complexity": 1e-4},
@@ -81,7 +82,7 @@ def model_stages(algorithm: str, params: dict | None, n_features: int, n_train:
                 standardization=False, **common,
             )
         ]
-    if algorithm in ("random_forest", "decision_tree", "neural_network", "polynomial_svm"):
+    if algorithm in ("random_forest", "decision_tree", "neural_network", "polynomial_svm", "naive_bayes"):
         return [ArrayFit(algorithm, p, seed)]
     if algorithm == "boosted_trees":
         return [

@@ -8,6 +8,7 @@ reads each row once however many members it has.
   neural   hidden (predictors + 1, units), out (units + 1)
   svm      weights of a polynomial kernel's features, and the line from margins to log odds
   votes    trees, each voting 0 or 1        sums   trees whose leaves add up to log odds, from a bias
+  kernel_bayes  log odds of the classes, and for each predictor and class its log density and slope by cell
   stack    weights, bias over the members' scores; members under "0/", "1/", …
 """
 
@@ -64,6 +65,36 @@ def _leaves(model: Model, x: np.ndarray) -> Iterator[np.ndarray]:
         yield model["value"][at]
 
 
+def _log_density(table: np.ndarray, u: np.ndarray, step: float) -> np.ndarray:
+    """Log density at ``u``, in cells: a cubic between neighbouring cells of the table, elsewhere the tails
+    of the nearest cells on both sides. ``step`` is a cell's width in bandwidths."""
+    at, log, slope = table
+    after = np.searchsorted(at, u, side="right")
+    low, high = np.maximum(after - 1, 0), np.minimum(after, len(at) - 1)
+
+    def tail(end: np.ndarray) -> np.ndarray:
+        t = (u - at[end]) * step
+        return log[end] + slope[end] * t - 0.5 * t * t
+
+    w = u - at[low]
+    cubic = (1 + 2 * w) * (1 - w) ** 2 * log[low] + w**2 * (3 - 2 * w) * log[high]
+    cubic += step * (w * (1 - w) ** 2 * slope[low] - w**2 * (1 - w) * slope[high])
+    tails = np.where(low == high, tail(low), np.logaddexp(tail(low), tail(high)))
+    return np.where(at[high] - at[low] == 1, cubic, tails)
+
+
+def _kernel_log_odds(model: Model, x: np.ndarray) -> np.ndarray:
+    """Log odds of class 1. A missing value tells nothing."""
+    odds, ends = np.full(len(x), float(model["prior"])), model["ends"].astype(np.int64)
+    for k, column in enumerate(model["columns"].astype(np.int64)):
+        found = []
+        for c in (0, 1):
+            table = model["table"][:, ends[2 * k + c] : ends[2 * k + c + 1]]
+            found.append(_log_density(table, x[:, column] / model["cell_width"][k, c], model["step"][k, c]))
+        odds += np.where(np.isnan(x[:, column]), 0.0, found[1] - found[0])
+    return odds
+
+
 def members(model: Model) -> list[Model]:
     """The models that a stack combines."""
     found: dict[int, Model] = {}
@@ -98,6 +129,8 @@ def predict(model: Model, x: np.ndarray) -> np.ndarray:
         return np.concatenate([v.mean(axis=1) for v in _leaves(model, x)])
     if kind == "sums":
         return sigmoid(model["bias"] + np.concatenate([v.sum(axis=1) for v in _leaves(model, x)]))
+    if kind == "kernel_bayes":
+        return sigmoid(_kernel_log_odds(model, x))
     if kind == "stack":
         scores = np.column_stack([predict(m, x) for m in members(model)])
         return sigmoid(scores @ model["weights"] + model["bias"])

@@ -30,11 +30,11 @@ from rarewatch.operators import (
     velocity,
 )
 from rarewatch.plans import annealing, automl, genetic, ingest, jobs, models, selection, stacking
-from rarewatch.plans.naive_bayes import kernel_naive_bayes
+from rarewatch.plans.fold_rows import fold_rows
 from rarewatch.plans.predictors import ScoringModel
 from rarewatch.sources import exports, registry, tables
 from rarewatch.sources.schemas import CLEAN_COLUMNS, PREDICTORS
-from rarewatch.sources.versioned import latest_version, stored_once
+from rarewatch.sources.versioned import commit, latest_version, stored_once, write_table
 from rarewatch.streaming import feeds
 
 
@@ -427,11 +427,7 @@ def polynomial_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    recipe, prepared = prepared_split(spark, data_dir)
-    kept = features.recipe_columns(recipe)
-    train = prepared.filter("is_train")
-    test = prepared.filter(~F.col("is_train"))
-    return kernel_naive_bayes(train, test, kept, smoothness=1.0)
+    return _train_and_score(spark, data_dir, "naive_bayes")
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,16 +586,36 @@ def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(train.join(folds, "txn_id"), "train-folds")
 
 
+def _kept_trials(spark: SparkSession, root: str, trials: DataFrame) -> DataFrame:
+    """Add the trials to those kept under ``root`` as its latest version."""
+    version = (latest_version(spark, root) or 0) + 1
+    out = write_table(root, "trials", trials, version)
+    commit(spark, root, version)
+    return out
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold metrics of the default logistic regression on the filter-and-scale recipe."""
-    return selection.cross_validate(
-        training_folds(spark, data_dir), "logistic_regression", None, "basic_logistic_regression_1",
-        "basic_logistic_regression", "basic",
-    )
+    config = {"model_id": "basic_logistic_regression_1", "workflow": "basic_logistic_regression", "algorithm": "logistic_regression"}
+    found = selection.cross_validate(fold_rows(training_folds(spark, data_dir)), [config])
+    return _kept_trials(spark, f"{search_root(spark, data_dir)}/cross-validation", found)
 
 
 def workflow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.workflow_comparison(training_folds(spark, data_dir))
+    """Five model families with and without oversampling on the same folds."""
+    found = selection.workflow_comparison(training_folds(spark, data_dir))
+    return _kept_trials(spark, f"{search_root(spark, data_dir)}/workflow-comparison", found)
+
+
+def annealing_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten workflows tuned by simulated annealing. A stopped search goes on from its last finished iteration."""
+    space = tables.read_search_space(spark, data_dir)
+    return annealing.annealing_search(training_folds(spark, data_dir), space, f"{search_root(spark, data_dir)}/annealing")
+
+
+def anneal_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annealing search's configurations ranked by PR-AUC; the ranking is also exported as CSV."""
+    return jobs.anneal_tuning_job(annealing_search(spark, data_dir), f"{search_root(spark, data_dir)}/annealing/leaderboard")
 
 
 def search_root(spark: SparkSession, data_dir: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.plans import gradient_fits, tree_fits
 from rarewatch.plans.fold_rows import FoldRows
+from rarewatch.plans.kernel_bayes import fit_kernel_bayes
 from rarewatch.plans.predictors import Model, as_matrix, predict
 
 TREES = ("random_forest", "boosted_trees", "decision_tree")
@@ -25,6 +26,7 @@ def fit_models(laid: FoldRows, models: list[tuple[str, dict]], seed: int = 1) ->
         "linear": ([i for i, (a, _) in enumerate(models) if a == "logistic_regression"], lambda m: gradient_fits.fit_linear(laid, [p for _, p in m])),
         "neural": ([i for i, (a, _) in enumerate(models) if a == "neural_network"], lambda m: gradient_fits.fit_neural(laid, [p for _, p in m], seed)),
         "svm": ([i for i, (a, _) in enumerate(models) if a == "polynomial_svm"], lambda m: gradient_fits.fit_polynomial_svm(laid, [p for _, p in m])),
+        "bayes": ([i for i, (a, _) in enumerate(models) if a == "naive_bayes"], lambda m: fit_kernel_bayes(laid, [p for _, p in m])),
         "trees": ([i for i, (a, _) in enumerate(models) if a in TREES], lambda m: tree_fits.fit_trees(laid, m, seed)),
     }
     known = sum((places for places, _ in families.values()), [])
