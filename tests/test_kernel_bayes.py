@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rarewatch.plans.fold_rows import single_fit_rows
+from rarewatch.plans import annealing
+from rarewatch.plans.fold_rows import fold_rows, single_fit_rows
 from rarewatch.plans.kernel_bayes import fit_kernel_bayes
 from rarewatch.plans.predictors import predict
 
@@ -35,3 +36,19 @@ def test_densities_equal_sums_over_all_pairs(spark):
         assert predict(model, new) == pytest.approx(by_all_pairs(x, y, new, smoothness, [0, 1, 2]), abs=error)
     missing = np.where([True, False, False, False], np.nan, new[:5])
     assert np.isfinite(predict(model, missing)).all()
+
+
+def test_annealing_logs_its_iterations_and_resumes(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(1)
+    y = (draw.random(400) < 0.2).astype(int)
+    rows = [(i, int(c), i % 3 + 1, float(draw.normal(c)), float(draw.random())) for i, c in enumerate(y)]
+    laid = fold_rows(spark.createDataFrame(rows, "txn_id long, class int, fold int, v1 double, amount double"), ["v1", "amount"])
+    bounds = {"smoothness": (0.5, 1.5, False, False), "laplace": (0.0, 3.0, False, False)}
+    search = lambda: annealing.anneal(laid, [annealing.Chain("plain", "naive_bayes", bounds)], str(tmp_path / "log"), max_iter=1, with_rates=True)
+    search()
+    found = spark.read.parquet(str(tmp_path / "log")).collect()
+    expected = {(i, f, m) for i in (0, 1) for f in (1, 2, 3) for m in ("pr_auc", "f_meas", "recall", "precision")}
+    assert len(found) == 24 and {(r.iteration, r.fold, r.metric) for r in found} == expected
+    assert all(0.5 <= r.params["smoothness"] <= 1.5 for r in found)
+    monkeypatch.setattr(annealing, "fit_models", None)  # a finished search fits nothing again
+    search()

@@ -86,24 +86,3 @@ def test_a_callers_objective_picks_the_winner_and_a_restart_repeats_nothing(spar
     monkeypatch.setattr(annealing, "held_out_scores", lambda *a: fits.append(a))
     again, _ = annealing.compare_objectives(folds, test_rows, space, log, **limits)
     assert not fits and {r.objective: r.params for r in again.collect()} == {name: r.params for name, r in rows.items()}
-
-
-def test_annealing_stops_by_its_rule_and_resumes(spark, folds, sf001, tmp_path, monkeypatch):
-    space = spark.read.parquet(f"{sf001}/search_space.parquet")
-    search = lambda n: annealing.annealing_search(folds, space, str(tmp_path), ("naive_bayes", "decision_tree"), max_iter=n, no_improve=2).collect()
-    first = search(1)
-    whole = search(4)
-    assert {tuple(r[:7]) for r in first} <= {tuple(r[:7]) for r in whole}
-    assert len({(r.model_id, r.fold, r.metric) for r in whole}) == len(whole)
-    bounds = {(r.algorithm, r.param): r for r in space.collect()}
-    for workflow in ("basic_naive_bayes", "basic_decision_tree", "smote_naive_bayes", "smote_decision_tree"):
-        rows = [r for r in whole if r.workflow == workflow]
-        assert all(bounds[r.algorithm, p].lower <= v <= bounds[r.algorithm, p].upper for r in rows for p, v in r.params.items())
-        values = [[r.value for r in rows if r.metric == "pr_auc" and r.iteration == i] for i in range(max(r.iteration for r in rows) + 1)]
-        assert all(len(v) == 10 for v in values) and len(rows) == 40 * len(values)
-        mean = [sum(v) / len(v) for v in values]
-        last_gain = max(i for i, m in enumerate(mean) if i == 0 or m > max(mean[:i]))
-        assert len(mean) == min(5, last_gain + 3)
-    fitted = []
-    monkeypatch.setattr(annealing, "fit_models", lambda *a: fitted.append(a))
-    assert len(search(4)) == len(whole) and not fitted
