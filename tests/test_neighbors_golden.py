@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from rarewatch.operators import rebalancing
+from rarewatch.operators import neighbors, rebalancing
 from rarewatch.operators.neighbors import as_points, knn
 
 MINORITY = {1: 0.0, 2: 1.0, 3: 2.5, 4: 4.5, 5: 7.0, 6: 20.0}
@@ -102,3 +102,15 @@ def test_large_quotas_are_cut_into_ranges(spark, monkeypatch):
     cut = rebalancing.borderline_smote(_rows(spark), ["x1"], k=3, over_ratio=4.0, seed=135).collect()
     assert len(whole) == 26 and sorted(whole) == sorted(cut)
     assert len({r["synthetic_id"] for r in cut}) == 26
+
+
+def test_near_rows_reach_few_boxes_where_no_direction_dominates():
+    rows = np.random.default_rng(4).normal(size=(8000, 12))
+    boxes = neighbors._Boxes(rows[::4], 7)
+    box, queries = boxes.holding(rows), rows[:200] + 0.02
+    row, reached = boxes.within(queries, np.full(200, 1.5))
+    found = set(zip(row.tolist(), reached.tolist()))
+    distance = np.sqrt(((queries[:, None] - rows) ** 2).sum(axis=2))
+    assert all((q, box[r]) in found for q, r in np.argwhere(distance <= 1.5))
+    row, _ = boxes.within(queries, np.full(200, 0.1))
+    assert len(row) < 200 * 128 / 20
