@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarewatch.plans import fold_rows, gradient_fits, models, tree_fits
-from rarewatch.plans.predictors import ScoringModel, kernel_features, predict, sigmoid, stack
+from rarewatch.plans.predictors import ScoringModel, kernel_features, predict, read_model, sigmoid, stack, write_models
 from rarewatch.plans.side_by_side import fit_models, score_rows
 
 COLUMNS = ["a", "b", "c"]
@@ -83,6 +83,32 @@ def test_trees_have_enough_rows_and_beat_chance(laid):
     assert len(shares) > 2 and sizes.min() >= 20
 
 
+def test_rows_are_not_copied_for_every_model():
+    blocks = [(("random_forest", m, 5, 9), {}, fold, first, 50) for m in range(50) for fold in (0, 1) for first in range(0, 2000, 50)]
+    tasks = tree_fits._tasks(blocks, 3)
+    assert len(tasks) <= tree_fits.TASKS + 6
+    assert sorted(i for _, _, numbers in tasks for i in numbers) == list(range(len(blocks)))
+    assert all(blocks[i][2] == fold and blocks[i][3] // 50 % 3 == draw for fold, draw, numbers in tasks for i in numbers)
+
+
+def test_forests_of_more_rows_than_a_task_holds(laid):
+    x, y = table()
+    settings = [("random_forest", {"mtry": 2, "trees": 200, "min_n": 5})]
+    forest, again = (tree_fits.fit_trees(laid, settings, max_rows=150)[0][0] for _ in range(2))
+    p = predict(forest, x)
+    assert np.array_equal(predict(again, x), p) and p[y == 1].mean() > 3 * p[y == 0].mean()
+
+
+def test_models_keep_their_types_and_older_ones_are_read(spark, tmp_path):
+    model = {"kind": "votes", "left": np.arange(6, dtype=np.int32), "cut": np.array([[0.5, np.inf]])}
+    write_models(spark, str(tmp_path / "models"), {"m": model})
+    read = read_model(spark, str(tmp_path / "models"), "m")
+    assert read["kind"] == "votes" and read["left"].dtype == np.int32 and np.array_equal(read["cut"], model["cut"])
+    older = spark.createDataFrame([("m", "cut", None, [1, 2], [0.5, 2.0])], "model_id string, name string, text string, shape array<int>, values array<double>")
+    older.write.parquet(str(tmp_path / "older"))
+    assert read_model(spark, str(tmp_path / "older"), "m")["cut"].tolist() == [[0.5, 2.0]]
+
+
 def test_kernel_features_multiply_to_the_kernel():
     x, y = np.random.default_rng(1).normal(size=(2, 6, 4))
     for degree in (1, 2, 3):
