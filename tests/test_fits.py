@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarewatch.plans import fold_rows, gradient_fits, models, tree_fits
-from rarewatch.plans.predictors import ScoringModel, kernel_features, predict, read_model, sigmoid, stack, write_models
+from rarewatch.plans.predictors import ScoringModel, kernel_features, kernel_margins, kernel_sums, predict, read_model, sigmoid, stack, write_models
 from rarewatch.plans.side_by_side import fit_models, score_rows
 
 COLUMNS = ["a", "b", "c"]
@@ -116,6 +116,16 @@ def test_kernel_features_multiply_to_the_kernel():
         assert np.allclose(products, (0.3 * (x * y).sum(axis=1) + 1) ** degree)
 
 
+def test_kernel_margins_and_sums_are_those_of_its_features():
+    draw = np.random.default_rng(2)
+    x, shares = draw.normal(size=(7, 4)), draw.normal(size=7)
+    for degree in (1, 2, 3):
+        features = kernel_features(x, degree, 0.3)
+        weights = draw.normal(size=features.shape[1])
+        assert np.allclose(kernel_margins(x, weights, degree, 0.3), features @ weights)
+        assert np.allclose(kernel_sums(x, shares, degree, 0.3), shares @ features)
+
+
 def test_weakest_links_go_first():
     # Root (10 errors) -> left leaf (0), right node (4) -> leaves (1) and (2). The lower split saves 1
     # error for a leaf; the whole tree saves 7 for two.
