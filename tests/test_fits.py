@@ -44,6 +44,13 @@ def test_linear_fits_are_minima_of_their_own_rows(laid):
         assert (lasso[f]["weights"] == 0).any() and abs(predict(lasso[f], x[used]).mean() - y[used].mean()) < 1e-4
 
 
+def test_scans_read_whole_batches_of_rows(laid):
+    x, y = table()
+    n, by_class = fold_rows.summed(laid, 2, lambda rows: np.array([[len(rows["x"]), (rows["fits"] > 0).sum()], [rows["class"].sum(), rows["x"][:, 1].sum()]]))
+    assert n == pytest.approx([len(x), len(x)]) and by_class == pytest.approx([y.sum(), x[:, 1].sum()])
+    assert laid.shared["packed"].count() <= laid.rows.rdd.getNumPartitions()
+
+
 def test_a_larger_penalty_gives_smaller_weights(laid):
     settings = [{"hidden_units": 2, "penalty": p, "epochs": 40} for p in (0.0, 1.0)]
     free, bound = gradient_fits.fit_neural(laid, settings)
