@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rarewatch.plans import counted_trees
-from rarewatch.plans.counted_trees import Binned, grow, root
+from rarewatch.plans.counted_trees import Binned, grow, root, voting
 from rarewatch.plans.predictors import predict
 
 SETTINGS = {"mtry": 2, "min_n": 5, "tree_depth": 100, "min_gain": 0.0}
@@ -58,3 +58,22 @@ def test_rows_reach_the_leaf_that_they_were_grown_in(rare):
     assert predict(trees, x[:300]).tolist() == [walked(row) for row in x[:300]]
     leaves, sizes = np.unique(predict(trees, binned.codes.astype(float)).astype(int), return_counts=True)
     assert np.array_equal(n[leaves], sizes)
+
+
+def test_a_voting_tree_leaves_out_what_no_vote_depends_on(rare):
+    binned, _, y = rare
+    x, start = binned.codes.astype(float), root(binned, np.ones(len(y)), y)
+    for min_n in (5, 60, 2 * int(y.sum())):
+        # All predictors are tried, so both trees have the same splits where both split.
+        settings = SETTINGS | {"mtry": 3, "min_n": min_n}
+        whole, decided = (grow(start, EDGES, settings, np.random.default_rng(1), votes=votes) for votes in (False, True))
+        feature, cut, left, vote = voting(*decided[:4])
+        votes = [
+            predict({"kind": "votes", "roots": np.zeros(1, np.int32), "feature": f, "cut": c, "left": n, "value": v}, x)
+            for f, c, n, v in ((*whole[:3], (whole[3] > 0.5).astype(float)), (feature, cut, left, vote))
+        ]
+        assert np.array_equal(*votes) and len(left) <= len(decided[0]) <= len(whole[0]) and len(left) < len(whole[0])
+        splits = np.flatnonzero(left != np.arange(len(left)))
+        low = left[splits]
+        assert not ((left[low] == low) & (left[low + 1] == low + 1) & (vote[low] == vote[low + 1])).any()
+    assert len(decided[0]) == 1 < len(whole[0]) and vote.tolist() == [0.0]  # fraud can't win a leaf of so many rows
