@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarewatch.plans import fold_rows, gradient_fits, models, tree_fits
-from rarewatch.plans.predictors import ScoringModel, kernel_features, kernel_margins, kernel_sums, predict, read_model, sigmoid, stack, write_models
+from rarewatch.plans.predictors import ScoringModel, _as_votes, kernel_features, kernel_margins, kernel_sums, predict, read_model, sigmoid, stack, write_models
 from rarewatch.plans.side_by_side import fit_models, score_rows
 
 COLUMNS = ["a", "b", "c"]
@@ -74,6 +74,18 @@ def test_forest_scores_are_shares_of_votes(laid):
         assert np.array_equal(predict(shared, x), p)
 
 
+def test_a_forest_takes_a_number_a_node(laid):
+    forest = tree_fits.fit_trees(laid, [("random_forest", {"mtry": 2, "trees": 70, "min_n": 5})])[0][1]
+    assert sum(v.nbytes for v in forest.values() if isinstance(v, np.ndarray)) == 4 * 70 + 4 * len(forest["nodes"]) + 63 * 3 * 8
+    trees = _as_votes(forest)
+    # Every node but the roots is the child of one split.
+    splits = trees["left"][trees["left"] != np.arange(len(trees["left"]))]
+    assert len(splits) > 70 and sorted([*trees["roots"], *splits, *(splits + 1)]) == list(range(len(forest["nodes"])))
+    ends = [*trees["roots"][1:], len(forest["nodes"])]
+    for start, end in zip(trees["roots"], ends):
+        assert ((start <= trees["left"][start:end]) & (trees["left"][start:end] < end)).all()
+
+
 def test_trees_have_enough_rows_and_beat_chance(laid):
     x, y = table()
     boosted, tree = tree_fits.fit_trees(
