@@ -68,6 +68,7 @@ def test_a_voting_tree_leaves_out_what_no_vote_depends_on(rare):
         settings = SETTINGS | {"mtry": 3, "min_n": min_n}
         whole, decided = (grow(start, EDGES, settings, np.random.default_rng(1), votes=votes) for votes in (False, True))
         feature, cut, left, vote = voting(*decided[:4])
+        assert all(np.array_equal(a, b) for a, b in zip(voting(*whole[:4]), (feature, cut, left, vote)))
         votes = [
             predict({"kind": "votes", "roots": np.zeros(1, np.int32), "feature": f, "cut": c, "left": n, "value": v}, x)
             for f, c, n, v in ((*whole[:3], (whole[3] > 0.5).astype(float)), (feature, cut, left, vote))
